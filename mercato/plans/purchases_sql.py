@@ -96,6 +96,7 @@ FROM purchases WHERE {_PRICE} IS NOT NULL AND country IS NOT NULL
 
 UPSERT = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY loaded_at DESC, price DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY loaded_at DESC, price DESC NULLS LAST,
+    transaction_date DESC NULLS LAST, product DESC NULLS LAST, payment_type DESC NULLS LAST, customer_name DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST, country DESC NULLS LAST, account_created DESC NULLS LAST, last_login DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST) AS rn
   FROM purchases) WHERE rn = 1
 """
