@@ -1,8 +1,9 @@
 """Text operators: tokens, stop words, lemmas, dictionary tagging.
 
 Per-row work stays inside the row: tokens are arrays, and dictionaries are
-turned into expressions (array filters, map look-ups, one regular
-expression per label), so tagging needs no shuffle at all.  Dictionaries are
+turned into expressions (array filters, map look-ups, hash-set overlaps,
+and a guarded regular expression for phrases), so tagging needs no shuffle
+at all.  Dictionaries are
 small side tables; they are read to the driver only after their size has
 been checked against :data:`MAX_DICTIONARY`.  A larger word list takes the
 join route of :func:`remove_and_replace_by_join`, which shuffles tokens
@@ -57,15 +58,30 @@ def tokens(text: str | Column) -> Column:
         .otherwise(F.split(t, " ", -1))
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_array(values: Sequence[str]) -> str:
+    return "array(" + ", ".join(sql_string(v) for v in values) + ")"
+
+
 def remove_and_replace(toks: Column, stop_words: Sequence[str], lemmas: dict[str, str]) -> Column:
     """Drop stop words (keeping order and repeats), then map each remaining
-    token to its lemma; unknown tokens stay."""
+    token to its lemma; unknown tokens stay.
+
+    The word lists become one literal array and one literal map inside a
+    single SQL expression, so building the plan costs one call whatever
+    their length.
+    """
     out = toks
     if stop_words:
-        stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-        out = F.filter(out, lambda t: ~F.array_contains(stops, t))
+        stops = sql_array(sorted(set(stop_words)))
+        out = F.filter(out, lambda t: ~F.array_contains(F.expr(stops), t))
     if lemmas:
-        forms = F.create_map(*[x for k in sorted(lemmas) for x in (F.lit(k), F.lit(lemmas[k]))])
+        pairs = ", ".join(f"{sql_string(k)}, {sql_string(lemmas[k])}" for k in sorted(lemmas))
+        forms = F.expr(f"map({pairs})")
         out = F.transform(out, lambda t: F.coalesce(F.try_element_at(forms, t), t))
     return out
 
@@ -121,37 +137,80 @@ def _labels(dictionary_rows: Sequence) -> list[tuple[str, int, list[str]]]:
     return sorted(((lab, p, sorted(k)) for lab, (p, k) in by_label.items()), key=lambda x: (x[1], x[0]))
 
 
-def label_hit(text: Column, keywords: Sequence[str]) -> Column:
-    """True when any keyword occurs as a whole word, ignoring case."""
-    alternation = "|".join(f"(?:{keyword_pattern(k)})" for k in keywords)
-    return F.coalesce(text.rlike(f"(?i){alternation}"), F.lit(False))
+_WORD_RUN = re.compile(r"[a-z0-9_]+")
+
+
+def word_runs(text: str | Column) -> Column:
+    """Maximal runs of ASCII word characters of the lower-cased text.
+
+    A keyword made of word characters alone hits exactly when it equals one
+    of these runs, so such keywords are matched by a hash-set overlap
+    instead of a regular expression.
+    """
+    return F.split(F.lower(_c(text)), "[^a-z0-9_]+", -1)
+
+
+def _split_keywords(keywords: Sequence[str]) -> tuple[list[str], list[str]]:
+    single = sorted({k.lower() for k in keywords if _WORD_RUN.fullmatch(k.lower())})
+    other = sorted({k for k in keywords if not _WORD_RUN.fullmatch(k.lower())})
+    return single, other
+
+
+def _other_hit_sql(text: str, keyword: str) -> str:
+    # Phrases and keywords with symbols: a substring test first (cheap),
+    # the exact whole-word regular expression only when it passes.
+    pattern = sql_string(f"(?i){keyword_pattern(keyword)}")
+    return f"coalesce(contains(lower({text}), {sql_string(keyword.lower())}) AND {text} RLIKE {pattern}, false)"
 
 
-def tag_labels(text: str | Column, dictionary_rows: Sequence) -> Column:
+def _label_hit_sql(text: str, runs: str, keywords: Sequence[str]) -> str:
+    single, other = _split_keywords(keywords)
+    parts = [f"coalesce(arrays_overlap({runs}, {sql_array(single)}), false)"] if single else []
+    parts += [_other_hit_sql(text, k) for k in other]
+    return " OR ".join(parts) if parts else "false"
+
+
+def _label_score_sql(text: str, runs: str, keywords: Sequence[str]) -> str:
+    single, other = _split_keywords(keywords)
+    parts = [f"coalesce(size(array_intersect({runs}, {sql_array(single)})), 0)"] if single else []
+    parts += [f"CAST({_other_hit_sql(text, k)} AS INT)" for k in other]
+    return " + ".join(parts) if parts else "0"
+
+
+def _ref(col: str) -> str:
+    return f"`{col}`"
+
+
+def label_hit(text: str, runs: str, keywords: Sequence[str]) -> Column:
+    """True when any keyword occurs as a whole word, ignoring case.
+    ``runs`` names the :func:`word_runs` column of the ``text`` column."""
+    return F.expr(_label_hit_sql(_ref(text), _ref(runs), keywords))
+
+
+def tag_labels(text: str, dictionary_rows: Sequence, runs: str) -> Column:
     """Sorted distinct labels with at least one whole-word keyword hit; an
-    empty list when none hit or the text is null."""
-    t = _c(text)
-    flags = [F.when(label_hit(t, kws), F.lit(lab)) for lab, _, kws in _labels(dictionary_rows)]
-    if not flags:
+    empty list when none hit or the text is null.  ``text`` and ``runs``
+    name columns; ``runs`` holds :func:`word_runs` of the text."""
+    labels = _labels(dictionary_rows)
+    if not labels:
         return F.array().cast("array<string>")
-    return F.sort_array(F.array_distinct(F.array_compact(F.array(*flags))))
+    flags = ", ".join(f"CASE WHEN {_label_hit_sql(_ref(text), _ref(runs), kws)} THEN {sql_string(lab)} END"
+                      for lab, _, kws in labels)
+    return F.expr(f"sort_array(array_distinct(array_compact(array({flags}))))")
 
 
-def best_label(text: str | Column, dictionary_rows: Sequence, default: str = "other") -> Column:
+def best_label(text: str, dictionary_rows: Sequence, runs: str, default: str = "other") -> Column:
     """The label with the most distinct keyword hits; ties go to the label
-    listed first (smallest priority); no hit or null text gives ``default``."""
-    t = _c(text)
-    scored = []
-    for lab, prio, kws in _labels(dictionary_rows):
-        hits = None
-        for k in kws:
-            one = F.coalesce(t.rlike(f"(?i){keyword_pattern(k)}"), F.lit(False)).cast("int")
-            hits = one if hits is None else hits + one
-        scored.append(F.struct(hits.alias("score"), F.lit(-prio).alias("p"), F.lit(lab).alias("label")))
-    if not scored:
+    listed first (smallest priority); no hit or null text gives ``default``.
+    ``text`` and ``runs`` name columns as in :func:`tag_labels`."""
+    labels = _labels(dictionary_rows)
+    if not labels:
         return F.lit(default)
-    best = F.greatest(*scored) if len(scored) > 1 else scored[0]
-    return F.when(best["score"] > 0, best["label"]).otherwise(F.lit(default))
+    scored = [f"named_struct('score', {_label_score_sql(_ref(text), _ref(runs), kws)}, 'p', {-prio}, "
+              f"'label', {sql_string(lab)})" for lab, prio, kws in labels]
+    best = f"greatest({', '.join(scored)})" if len(scored) > 1 else scored[0]
+    return F.expr(f"CASE WHEN {_ref(text)} IS NOT NULL AND {best}.score > 0 THEN {best}.label "
+                  f"ELSE {sql_string(default)} END")
 
 
 def first_present(labels: str | Column, order: Sequence[str]) -> Column:
@@ -160,6 +219,16 @@ def first_present(labels: str | Column, order: Sequence[str]) -> Column:
     return F.coalesce(*[F.when(F.array_contains(col, o), F.lit(o)) for o in order])
 
 
+def read_dictionaries(keyword_lists: DataFrame) -> dict[str, list]:
+    """All dictionaries of a keyword table, read in one size-checked pass."""
+    rows = small_table(keyword_lists.select("dictionary", "label", "priority", "keyword").distinct(),
+                       "keyword dictionary")
+    out: dict[str, list] = {}
+    for r in rows:
+        out.setdefault(r["dictionary"], []).append(r)
+    return out
+
+
 def read_dictionary(spark: SparkSession, keyword_lists: DataFrame, dictionary: str) -> list:
     return small_table(keyword_lists.where(F.col("dictionary") == dictionary)
                        .select("label", "priority", "keyword").distinct(), f"dictionary {dictionary}")

@@ -107,9 +107,8 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- dictionaries ------------------------------------------------------------------
 
 def dictionaries(spark: SparkSession, data_dir: str) -> dict[str, list]:
-    kw = read_table(spark, data_dir, "keyword_lists")
-    names = ["job_name"] + TAG_DICTIONARIES
-    return {n: tx.read_dictionary(spark, kw, n) for n in names}
+    found = tx.read_dictionaries(read_table(spark, data_dir, "keyword_lists"))
+    return {n: found.get(n, []) for n in ["job_name"] + TAG_DICTIONARIES}
 
 
 def combined_text() -> F.Column:
@@ -120,13 +119,16 @@ def combined_text() -> F.Column:
 
 def with_tags(df: DataFrame, dicts: dict[str, list]) -> DataFrame:
     """Add ``job_name`` and one sorted label list per tag dictionary."""
-    cols = {"job_name": tx.best_label(F.col("title_clean"), dicts["job_name"])}
+    # Word runs are computed once per text and shared by every label.
+    df = df.withColumns({"_combined": combined_text(), "_runs_title": tx.word_runs("title_clean"),
+                         "_runs_summary": tx.word_runs("summary_tokens")})
+    df = df.withColumn("_runs_combined", tx.word_runs("_combined"))
+    cols = {"job_name": tx.best_label("title_clean", dicts["job_name"], "_runs_title")}
     for name in SUMMARY_DICTIONARIES:
-        cols[f"tags_{name}"] = tx.tag_labels(F.col("summary_tokens"), dicts[name])
-    combined = combined_text()
+        cols[f"tags_{name}"] = tx.tag_labels("summary_tokens", dicts[name], "_runs_summary")
     for name in COMBINED_DICTIONARIES:
-        cols[f"tags_{name}"] = tx.tag_labels(combined, dicts[name])
-    return df.withColumns(cols)
+        cols[f"tags_{name}"] = tx.tag_labels("_combined", dicts[name], "_runs_combined")
+    return df.withColumns(cols).drop("_combined", "_runs_title", "_runs_summary", "_runs_combined")
 
 
 def tagged(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
@@ -138,9 +140,9 @@ def tagged(spark: SparkSession, data_dir: str, source: DataFrame | None = None)
 
 def job_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """One job name per posting: the title label with most distinct keyword hits."""
-    dicts = {"job_name": dictionaries(spark, data_dir)["job_name"]}
-    df = clean_columns(postings(spark, data_dir))
-    return df.select("job_link", tx.best_label(F.col("title_clean"), dicts["job_name"]).alias("job_name"))
+    dictionary = dictionaries(spark, data_dir)["job_name"]
+    df = clean_columns(postings(spark, data_dir)).withColumn("_runs", tx.word_runs("title_clean"))
+    return df.select("job_link", tx.best_label("title_clean", dictionary, "_runs").alias("job_name"))
 
 
 def _long_tags(df: DataFrame, keep: list[str]) -> DataFrame:
