@@ -5,8 +5,8 @@ starting centres, so grouped k-means with fixed starts is written here as
 plain DataFrame steps:
 
 * the centres of every group are gathered into one small array per group
-  and joined to the points on the group key (a broadcast join once Spark
-  has measured that side), so points never move across the network;
+  and joined to the points on the group key (in the iterative fit, inlined
+  as a literal map), so points never move across the network;
 * a point's nearest centre is ``array_min`` over ``(squared distance, id)``
   structs, which breaks ties towards the smallest id;
 * new centres are a partially aggregated mean per (group, id).
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest centre table the iterative fit will broadcast to every task.
+# Largest centre table the iterative fit will ship inside the plan to every task.
 MAX_BROADCAST_CENTRES = 1_000_000
 
 
@@ -89,16 +89,39 @@ def points_frame(points: DataFrame, by: str, features: Sequence[str]) -> DataFra
     return points.where(cond).select(by, *[F.col(f).cast("double").alias(f) for f in features])
 
 
+def _centre_map(centres: list[tuple], features: Sequence[str]) -> Column:
+    """Literal map group -> array of centre structs, as one SQL expression."""
+    from mercato.operators.text import sql_string
+
+    by_group: dict = {}
+    for row in centres:
+        by_group.setdefault(row[0], []).append(row)
+    if not by_group:
+        return F.expr("map()").cast(f"map<string, array<struct<id:int,{','.join(f + ':double' for f in features)}>>>")
+    entries = []
+    for g, rows in sorted(by_group.items()):
+        structs = ", ".join(
+            "named_struct('id', " + str(int(r[1])) + ", "
+            + ", ".join(f"'{f}', CAST({float(v)!r} AS DOUBLE)" for f, v in zip(features, r[2:])) + ")"
+            for r in rows)
+        entries.append(f"{sql_string(str(g))}, array({structs})")
+    return F.expr(f"map({', '.join(entries)})")
+
+
 def _pass(spark: SparkSession, pts: DataFrame, current: list[tuple], previous: list[tuple] | None,
           schema: T.StructType, by: str, features: Sequence[str]) -> list:
     """One scan: per (group, centre under ``current``) the mean of its points,
-    their number, and how many of them had another centre under ``previous``."""
+    their number, and how many of them had another centre under ``previous``.
+
+    The centres travel inside the plan as a literal map (they are model
+    parameters, size-checked before the loop), so the pass is a projection
+    and one partially aggregated group-by; points never move."""
     feats = [F.col(f) for f in features]
-    cur = _centre_array(spark.createDataFrame(current, schema), by, features, "_cur")
-    frame = pts.join(F.broadcast(cur), by, "inner").withColumn("_a", _nearest(feats, "_cur", features))
+    frame = pts.withColumn("_cur", F.try_element_at(_centre_map(current, features), F.col(by))) \
+        .where(F.col("_cur").isNotNull()).withColumn("_a", _nearest(feats, "_cur", features))
     if previous is not None:
-        prev = _centre_array(spark.createDataFrame(previous, schema), by, features, "_prev")
-        frame = frame.join(F.broadcast(prev), by, "left").withColumn("_p", _nearest(feats, "_prev", features))
+        frame = frame.withColumn("_prev", F.try_element_at(_centre_map(previous, features), F.col(by))) \
+            .withColumn("_p", F.when(F.col("_prev").isNotNull(), _nearest(feats, "_prev", features)))
     else:
         frame = frame.withColumn("_p", F.lit(None).cast("int"))
     return frame.groupBy(by, "_a").agg(
