@@ -156,23 +156,45 @@ def _split_keywords(keywords: Sequence[str]) -> tuple[list[str], list[str]]:
     return single, other
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before CPU-heavy per-row text work.
+
+    Large inputs already arrive in many splits and pass through untouched;
+    an input with fewer partitions than the cluster has cores (one big
+    Parquet row group, say) is redistributed round-robin so every core
+    takes a share of the tagging.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _other_hit_sql(text: str, keyword: str) -> str:
     # Phrases and keywords with symbols: a substring test first (cheap),
-    # the exact whole-word regular expression only when it passes.
+    # the exact whole-word regular expression only when it passes.  ``text``
+    # is already lower-cased.
     pattern = sql_string(f"(?i){keyword_pattern(keyword)}")
-    return f"coalesce(contains(lower({text}), {sql_string(keyword.lower())}) AND {text} RLIKE {pattern}, false)"
+    return f"coalesce(contains({text}, {sql_string(keyword.lower())}) AND {text} RLIKE {pattern}, false)"
+
 
+def _present_sql(runs: str, dictionary_rows: Sequence) -> str:
+    """The dictionary's single-word keywords that occur among the runs: one
+    hash-based intersection per row and dictionary."""
+    single, _ = _split_keywords([r["keyword"] for r in dictionary_rows])
+    return f"array_intersect({runs}, {sql_array(single)})" if single else "array()"
 
-def _label_hit_sql(text: str, runs: str, keywords: Sequence[str]) -> str:
+
+def _label_hit_sql(text: str, present: str, keywords: Sequence[str]) -> str:
     single, other = _split_keywords(keywords)
-    parts = [f"coalesce(arrays_overlap({runs}, {sql_array(single)}), false)"] if single else []
+    parts = [f"coalesce(arrays_overlap({present}, {sql_array(single)}), false)"] if single else []
     parts += [_other_hit_sql(text, k) for k in other]
     return " OR ".join(parts) if parts else "false"
 
 
-def _label_score_sql(text: str, runs: str, keywords: Sequence[str]) -> str:
+def _label_score_sql(text: str, present: str, keywords: Sequence[str]) -> str:
     single, other = _split_keywords(keywords)
-    parts = [f"coalesce(size(array_intersect({runs}, {sql_array(single)})), 0)"] if single else []
+    parts = [f"size(array_intersect({present}, {sql_array(single)}))"] if single else []
     parts += [f"CAST({_other_hit_sql(text, k)} AS INT)" for k in other]
     return " + ".join(parts) if parts else "0"
 
@@ -181,38 +203,61 @@ def _ref(col: str) -> str:
     return f"`{col}`"
 
 
-def label_hit(text: str, runs: str, keywords: Sequence[str]) -> Column:
-    """True when any keyword occurs as a whole word, ignoring case.
-    ``runs`` names the :func:`word_runs` column of the ``text`` column."""
-    return F.expr(_label_hit_sql(_ref(text), _ref(runs), keywords))
+def present_keywords(runs: str, dictionary_rows: Sequence) -> Column:
+    """Column of the dictionary's single-word keywords found among ``runs``
+    (a :func:`word_runs` column); feed it to :func:`tag_labels` or
+    :func:`best_label`."""
+    return F.expr(_present_sql(_ref(runs), dictionary_rows))
 
 
-def tag_labels(text: str, dictionary_rows: Sequence, runs: str) -> Column:
+def tag_labels(text: str, dictionary_rows: Sequence, present: str) -> Column:
     """Sorted distinct labels with at least one whole-word keyword hit; an
-    empty list when none hit or the text is null.  ``text`` and ``runs``
-    name columns; ``runs`` holds :func:`word_runs` of the text."""
+    empty list when none hit or the text is null.
+
+    ``text`` names a lower-cased text column and ``present`` the column of
+    :func:`present_keywords` for it."""
     labels = _labels(dictionary_rows)
     if not labels:
         return F.array().cast("array<string>")
-    flags = ", ".join(f"CASE WHEN {_label_hit_sql(_ref(text), _ref(runs), kws)} THEN {sql_string(lab)} END"
+    flags = ", ".join(f"CASE WHEN {_label_hit_sql(_ref(text), _ref(present), kws)} THEN {sql_string(lab)} END"
                       for lab, _, kws in labels)
     return F.expr(f"sort_array(array_distinct(array_compact(array({flags}))))")
 
 
-def best_label(text: str, dictionary_rows: Sequence, runs: str, default: str = "other") -> Column:
+def best_label(text: str, dictionary_rows: Sequence, present: str, default: str = "other") -> Column:
     """The label with the most distinct keyword hits; ties go to the label
     listed first (smallest priority); no hit or null text gives ``default``.
-    ``text`` and ``runs`` name columns as in :func:`tag_labels`."""
+    ``text`` and ``present`` name columns as in :func:`tag_labels`."""
     labels = _labels(dictionary_rows)
     if not labels:
         return F.lit(default)
-    scored = [f"named_struct('score', {_label_score_sql(_ref(text), _ref(runs), kws)}, 'p', {-prio}, "
+    scored = [f"named_struct('score', {_label_score_sql(_ref(text), _ref(present), kws)}, 'p', {-prio}, "
               f"'label', {sql_string(lab)})" for lab, prio, kws in labels]
     best = f"greatest({', '.join(scored)})" if len(scored) > 1 else scored[0]
     return F.expr(f"CASE WHEN {_ref(text)} IS NOT NULL AND {best}.score > 0 THEN {best}.label "
                   f"ELSE {sql_string(default)} END")
 
 
+def with_labels(df: DataFrame, text: str, outputs: dict[str, tuple[Sequence, str]]) -> DataFrame:
+    """Add label columns for one text column.
+
+    ``outputs`` maps an output column to ``(dictionary rows, kind)`` with
+    kind ``"tags"`` (every label hit) or ``"best"`` (the single best label).
+    The text is lower-cased and split into word runs once; each dictionary
+    intersects the runs once."""
+    lc, runs = f"_{text}_lc", f"_{text}_runs"
+    df = df.withColumn(lc, F.lower(F.col(text))).withColumn(runs, word_runs(lc))
+    present = {name: f"_{name}_present" for name in outputs}
+    df = df.withColumns({present[n]: present_keywords(runs, rows) for n, (rows, _) in outputs.items()})
+    cols = {}
+    for name, (rows, kind) in outputs.items():
+        if kind == "best":
+            cols[name] = best_label(lc, rows, present[name])
+        else:
+            cols[name] = tag_labels(lc, rows, present[name])
+    return df.withColumns(cols).drop(lc, runs, *present.values())
+
+
 def first_present(labels: str | Column, order: Sequence[str]) -> Column:
     """First label of ``order`` found in the list column; null when none."""
     col = _c(labels)

@@ -87,7 +87,7 @@ def with_summary_tokens(df: DataFrame, stops: list[str], lemmas: dict[str, str])
 
 def summary_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     stops, lemmas = word_lists(spark, data_dir)
-    df = with_summary_tokens(clean_columns(postings(spark, data_dir)), stops, lemmas)
+    df = with_summary_tokens(clean_columns(tx.spread(postings(spark, data_dir))), stops, lemmas)
     return df.select("job_link", "summary_tokens")
 
 
@@ -95,7 +95,7 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent words per field of complete postings; stop words are
     removed after the top is taken, so fewer than ``k`` may remain."""
     stops, lemmas = word_lists(spark, data_dir)
-    df = with_summary_tokens(clean_columns(drop_incomplete(postings(spark, data_dir))), stops, lemmas)
+    df = with_summary_tokens(clean_columns(tx.spread(drop_incomplete(postings(spark, data_dir)))), stops, lemmas)
     parts = [tx.top_terms(df, "title", tx.tokens("title_clean"), TOP_K["title"]),
              tx.top_terms(df, "summary", tx.tokens("summary_tokens"), TOP_K["summary"]),
              tx.top_terms(df, "skills", tx.tokens("skills_clean"), TOP_K["skills"])]
@@ -119,30 +119,26 @@ def combined_text() -> F.Column:
 
 def with_tags(df: DataFrame, dicts: dict[str, list]) -> DataFrame:
     """Add ``job_name`` and one sorted label list per tag dictionary."""
-    # Word runs are computed once per text and shared by every label.
-    df = df.withColumns({"_combined": combined_text(), "_runs_title": tx.word_runs("title_clean"),
-                         "_runs_summary": tx.word_runs("summary_tokens")})
-    df = df.withColumn("_runs_combined", tx.word_runs("_combined"))
-    cols = {"job_name": tx.best_label("title_clean", dicts["job_name"], "_runs_title")}
-    for name in SUMMARY_DICTIONARIES:
-        cols[f"tags_{name}"] = tx.tag_labels("summary_tokens", dicts[name], "_runs_summary")
-    for name in COMBINED_DICTIONARIES:
-        cols[f"tags_{name}"] = tx.tag_labels("_combined", dicts[name], "_runs_combined")
-    return df.withColumns(cols).drop("_combined", "_runs_title", "_runs_summary", "_runs_combined")
+    df = tx.with_labels(df, "title_clean", {"job_name": (dicts["job_name"], "best")})
+    df = tx.with_labels(df, "summary_tokens", {f"tags_{n}": (dicts[n], "tags") for n in SUMMARY_DICTIONARIES})
+    df = df.withColumn("_combined", combined_text())
+    df = tx.with_labels(df, "_combined", {f"tags_{n}": (dicts[n], "tags") for n in COMBINED_DICTIONARIES})
+    return df.drop("_combined")
 
 
 def tagged(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
     stops, lemmas = word_lists(spark, data_dir)
     dicts = dictionaries(spark, data_dir)
     base = source if source is not None else postings(spark, data_dir)
-    return with_tags(with_summary_tokens(clean_columns(base), stops, lemmas), dicts)
+    return with_tags(with_summary_tokens(clean_columns(tx.spread(base)), stops, lemmas), dicts)
 
 
 def job_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """One job name per posting: the title label with most distinct keyword hits."""
     dictionary = dictionaries(spark, data_dir)["job_name"]
-    df = clean_columns(postings(spark, data_dir)).withColumn("_runs", tx.word_runs("title_clean"))
-    return df.select("job_link", tx.best_label("title_clean", dictionary, "_runs").alias("job_name"))
+    df = tx.with_labels(clean_columns(tx.spread(postings(spark, data_dir))), "title_clean",
+                        {"job_name": (dictionary, "best")})
+    return df.select("job_link", "job_name")
 
 
 def _long_tags(df: DataFrame, keep: list[str]) -> DataFrame:

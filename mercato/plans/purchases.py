@@ -185,6 +185,11 @@ def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(read_declared(spark, table_path(data_dir, TABLE), PURCHASES))[0]
 
 
+def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw purchases that fail validation, unchanged, with the reason."""
+    return validate(read_declared(spark, table_path(data_dir, TABLE), PURCHASES))[1]
+
+
 def run_ingest(spark: SparkSession, input_path: str, output_dir: str) -> dict[str, int]:
     """Batch job: validate the feed at ``input_path`` and write
     ``<output_dir>/clean`` and ``<output_dir>/quarantine`` as Parquet.

@@ -100,3 +100,8 @@ SELECT * EXCLUDE (rn) FROM (
     transaction_date DESC NULLS LAST, product DESC NULLS LAST, payment_type DESC NULLS LAST, customer_name DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST, country DESC NULLS LAST, account_created DESC NULLS LAST, last_login DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST) AS rn
   FROM purchases) WHERE rn = 1
 """
+
+QUARANTINE = f"""
+SELECT *, CASE WHEN {_PRICE} IS NULL THEN 'bad_price' ELSE 'no_country' END AS reason
+FROM purchases WHERE {_PRICE} IS NULL OR country IS NULL
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.columns import LETTERS, clean_text, valid_price
 from mercato.operators import aggregates as agg
-from mercato.operators.text import best_label, read_dictionary, word_count, word_runs
+from mercato.operators.text import read_dictionary, with_labels, word_count
 from mercato.plans.purchases import validate
 from mercato.sources.tables import POSTINGS, PURCHASES, TEXT_LINES, read_table
 from mercato.streaming.common import (latest_batch_rows, locations, read_stream, resolve, run_to_end,
@@ -160,7 +160,6 @@ def postings_job_name_counts(spark: SparkSession, data_dir: str, work_dir: str |
 
     run_to_end(stream, handle, checkpoint)
     firsts = resolve(spark, f"{table}/firsts", ["job_link"], order, smallest=True)
-    titles = firsts.select(clean_text("job_title", LETTERS).alias("title_clean")) \
-        .withColumn("_runs", word_runs("title_clean"))
-    named = titles.select(best_label("title_clean", dictionary, "_runs").alias("job_name"))
+    titles = firsts.select(clean_text("job_title", LETTERS).alias("title_clean"))
+    named = with_labels(titles, "title_clean", {"job_name": (dictionary, "best")}).select("job_name")
     return agg.count_by(named, ["job_name"])

@@ -19,6 +19,7 @@ CASES = [
     (P.purchases_profile, Q.PURCHASES_PROFILE),
     (P.ingest, Q.INGEST),
     (P.upsert, Q.UPSERT),
+    (P.quarantine, Q.QUARANTINE),
 ]
 
 
