@@ -4,8 +4,9 @@ Exact quantiles never hold a whole group in one aggregation buffer.  Values
 are first compressed to ``(group, value, count)`` with a partially
 aggregated group-by, so repeated values cost nothing; a running count over
 each group's distinct values, in value order, then locates every wanted
-rank.  The running count is a sort-based window, which spills to disk rather
-than running out of memory when one group is very large.
+rank.  The running count is split into value ranges that are counted in
+parallel (see :func:`_running_counts`), and each piece is a sort-based window
+that spills to disk rather than running out of memory.
 
 Approximate quantiles use Spark's ``percentile_approx`` (a mergeable
 Greenwald-Khanna summary), whose rank error is at most ``1/accuracy`` of
@@ -20,13 +21,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _running_counts(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+# Value ranges per group for the running counts; a group's distinct values
+# are split into about this many ranges that are counted in parallel.
+RANGES = 64
+
+
+def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equi-join on ``keys`` treating null keys as equal (group keys may be null)."""
+    if not keys:
+        return _attach_single_row(left, right)
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
+def _attach_single_row(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.select("*", *[right.select(c).scalar().alias(c) for c in right.columns])
+
+
+def _running_counts(df: DataFrame, value: str, by: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """Distinct values per group with ``_c`` (their count), ``_cum`` (count
+    of values <= it in the group) and ``_n`` (group size).
+
+    1. Compress to (group, value, count) with a partial aggregate.
+    2. Cut each group's values into ``ranges`` value ranges at approximate
+       quantiles (a small mergeable sketch per group).
+    3. Running counts inside each (group, range) run in parallel; a prefix
+       sum over the few range totals per group gives each range's offset.
+    So a group holding most rows is still spread over ``ranges`` tasks.
+    """
+    by = list(by)
+    ranges = RANGES if ranges is None else ranges
     vals = df.where(F.col(value).isNotNull())
     counts = vals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*by)
-    return (counts.withColumn("_cum", F.sum("_c").over(ordered))
-            .withColumn("_n", F.sum("_c").over(whole)))
+    if ranges <= 1:
+        keyed = counts.withColumn("_b", F.lit(0))
+    else:
+        probs = [i / ranges for i in range(1, ranges)]
+        cuts = vals.groupBy(*by).agg(F.percentile_approx(value, probs, 10_000).alias("_cuts"))
+        keyed = _join_on(counts, cuts, by) \
+            .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
+    totals = keyed.groupBy(*by, "_b").agg(F.sum("_c").alias("_bt"))
+    per_group = Window.partitionBy(*by)
+    offsets = (totals.withColumn("_off", F.coalesce(F.sum("_bt").over(
+        per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("_n", F.sum("_bt").over(per_group)).drop("_bt"))
+    in_range = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = keyed.withColumn("_local", F.sum("_c").over(in_range))
+    return (_join_on(local, offsets, [*by, "_b"])
+            .withColumn("_cum", F.col("_off") + F.col("_local")).drop("_off", "_local", "_b"))
 
 
 def _value_at_rank(value: str, rank) -> F.Column:

@@ -128,3 +128,42 @@ def test_distinct_customers_within_bound(spark, data_root, folder):
             assert abs(got[c] - n) <= 2
         else:
             assert abs(got[c] - n) <= 0.1 * n
+
+
+def _disc(xs, p):
+    xs = sorted(xs)
+    import math
+    k = max(1, math.ceil(p * len(xs)))
+    return xs[k - 1]
+
+
+def _median(xs):
+    xs = sorted(xs)
+    n = len(xs)
+    return (xs[(n - 1) // 2] + xs[n // 2]) / 2
+
+
+@pytest.mark.parametrize("ranges", [1, 4, 64])
+def test_exact_quantiles_match_python(spark, ranges):
+    from mercato.operators import quantiles as qmod
+
+    rng = np.random.default_rng(5)
+    rows = [("hot", float(v)) for v in rng.integers(0, 300, 5000)]          # one large group, many ties
+    rows += [("cold", float(v)) for v in rng.normal(0, 1, 7)]
+    rows += [("one", 2.5), ("none", None), (None, 1.0), (None, 3.0)]          # single value, only null, null key
+    df = spark.createDataFrame(rows, "g string, v double")
+    old = qmod.RANGES
+    qmod.RANGES = ranges
+    try:
+        got = {r["g"]: r for r in qmod.exact_quantiles(df, "v", [0.25, 0.5, 0.75], ["g"]).collect()}
+        med = {r["g"]: r["median"] for r in qmod.exact_median(df, "v", ["g"]).collect()}
+    finally:
+        qmod.RANGES = old
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups) == set(med)
+    for g, xs in groups.items():
+        assert (got[g]["p25"], got[g]["p50"], got[g]["p75"]) == (_disc(xs, .25), _disc(xs, .5), _disc(xs, .75))
+        assert med[g] == pytest.approx(_median(xs))
