@@ -2,7 +2,8 @@
 
 Key/value text is the hand-over format between job stages:
 ``k1,k2,...<TAB>v1,...`` with each side written as one CSV record, so a key
-that holds a comma or a quote is quoted and reads back unchanged.
+that holds a comma or a quote is quoted and reads back unchanged; nulls are
+written as ``\\N``.  Value fields must not contain tabs.
 """
 
 from __future__ import annotations
@@ -13,8 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CSV_OPTS = {"nullValue": "", "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
-             "ignoreTrailingWhiteSpace": "false"}
+# Text that stands for a null field (the usual convention of text tables).
+NULL_MARK = "\\N"
+# Reading options matching :func:`_field`: doubled quotes inside quoted
+# fields, NULL_MARK is null, a quoted empty field is "".
+_CSV_OPTS = {"quote": '"', "escape": '"', "nullValue": NULL_MARK, "emptyValue": "",
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -22,8 +27,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def _field(col: str) -> Column:
+    """One CSV field: null as NULL_MARK, quoted (inner quotes doubled) when
+    it is empty or holds a separator, quote, line break or edge blank."""
+    v = F.col(col).cast("string")
+    needs_quotes = (v == "") | v.rlike('[,"\\t\\r\\n]|^\\s|\\s$')
+    quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(v.isNull(), F.lit(NULL_MARK)).when(needs_quotes, quoted).otherwise(v)
+
+
 def _record(cols: Sequence[str]) -> Column:
-    return F.to_csv(F.struct(*[F.col(c).cast("string").alias(c) for c in cols]), _CSV_OPTS)
+    return F.concat_ws(",", *[_field(c) for c in cols])
 
 
 def _ddl(schema: T.StructType) -> str:

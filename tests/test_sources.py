@@ -102,3 +102,40 @@ def test_csv_writer_keeps_blanks(spark, tmp_out):
         T.StructField("s", T.StringType()), T.StructField("l", T.StringType())]))
     r = back.first()
     assert r["l"] == "x-y"
+
+
+def test_read_delimited_drops_repeated_headers(spark, tmp_out):
+    from pyspark.errors import PySparkException
+
+    from mercato.sources.csv import read_delimited
+
+    schema = T.StructType([T.StructField("title", T.StringType()), T.StructField("score", T.DoubleType())])
+    # Made-up export: two files concatenated, so the header appears twice;
+    # one title holds the separator inside quotes.
+    with open(f"{tmp_out}/m.csv", "w") as f:
+        f.write('title;score\nAlpha;1.5\n"Beta; the sequel";2\ntitle;score\nGamma;0\n')
+    got = sorted(tuple(r) for r in read_delimited(spark, f"{tmp_out}/m.csv", schema).collect())
+    assert got == [("Alpha", 1.5), ("Beta; the sequel", 2.0), ("Gamma", 0.0)]
+    with open(f"{tmp_out}/bad.csv", "w") as f:
+        f.write("title;score\nDelta;n/a\n")
+    with pytest.raises(PySparkException):
+        read_delimited(spark, f"{tmp_out}/bad.csv", schema).collect()
+    lenient = read_delimited(spark, f"{tmp_out}/bad.csv", schema, strict=False).collect()
+    assert [tuple(r) for r in lenient] == [("Delta", None)]
+
+
+def test_join_form_of_stop_words_and_lemmas_matches_inline(spark):
+    from pyspark.sql import functions as F
+
+    from mercato.operators.text import remove_and_replace, remove_and_replace_by_join, tokens
+
+    docs = spark.createDataFrame([(1, "the analysts like the data"), (2, ""), (3, None), (4, "a a data")],
+                                 "id int, t string")
+    stops = spark.createDataFrame([("the",), ("a",)], "word string")
+    lemmas = spark.createDataFrame([("analysts", "analyst"), ("data", "datum")], "form string, lemma string")
+    base = docs.withColumn("toks", tokens("t"))
+    inline = base.select("id", remove_and_replace(F.col("toks"), ["the", "a"],
+                                                  {"analysts": "analyst", "data": "datum"}).alias("out"))
+    joined = remove_and_replace_by_join(base, "id", "toks", stops, lemmas, "out").select("id", "out")
+    assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
+    assert dict(map(tuple, inline.collect()))[1] == ["analyst", "like", "datum"]
