@@ -15,6 +15,7 @@ from mercato.functions.columns import (JOB_LEVEL_CODES, JOB_TYPE_CODES, SEARCH_C
                                        has_value, tag_count, tag_list)
 from mercato.functions.sql import register_functions
 from mercato.operators import aggregates as agg
+from mercato.operators.ml import metrics_by_label, split_column
 from mercato.operators.quantiles import exact_quantiles
 from mercato.sources.csv import write_csv
 from mercato.sources.tables import read_table
@@ -76,13 +77,11 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 54321) -> DataFrame:
     """Repeatable split of jobs into 'train' and 'test' by a hash of the id."""
-    from mercato.operators.ml import split_column
     return job_tags(spark, data_dir).select("job_id", split_column("job_id", test_share, seed).alias("split"))
 
 
 def majority_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class metrics of predicting every job's type as the majority type."""
-    from mercato.operators.ml import metrics_by_label
     labels = features(spark, data_dir).select(F.col("num_job_type").alias("label"))
     majority = agg.count_by(labels, ["label"]).orderBy(F.desc("n"), "label").limit(1) \
         .select(F.col("label").alias("prediction"))

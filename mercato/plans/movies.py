@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from mercato.functions.columns import split_list, year_of, year_text
 from mercato.operators import aggregates as agg
 from mercato.operators import kmeans as km
-from mercato.operators.quantiles import approx_quantiles, exact_quantiles
+from mercato.operators.quantiles import approx_quantiles, exact_median, exact_quantiles
 from mercato.operators.regression import linear_fit, threshold_fit
 from mercato.session import scratch_dir
 from mercato.sources.tables import MOVIES, read_declared, read_table, table_path
@@ -71,7 +71,6 @@ def stats_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = long.groupBy("status", "measure").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"),
         F.stddev_pop("value").alias("stddev"), F.max("value").alias("max"), F.min("value").alias("min"))
-    from mercato.operators.quantiles import exact_median
     med = exact_median(long, "value", ["status", "measure"])
     return moments.join(med, ["status", "measure"], "left").select(
         "status", "measure", "n", "mean", "median", "stddev", "max", "min")
