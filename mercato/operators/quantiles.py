@@ -48,8 +48,8 @@ def _running_counts(df: DataFrame, value: str, by: Sequence[str], ranges: int |
     of values <= it in the group) and ``_n`` (group size).
 
     1. Compress to (group, value, count) with a partial aggregate.
-    2. Cut each group's values into ``ranges`` value ranges at approximate
-       quantiles (a small mergeable sketch per group).
+    2. Cut each group's distinct values into ``ranges`` value ranges at
+       approximate quantiles (a small mergeable sketch per group).
     3. Running counts inside each (group, range) run in parallel; a prefix
        sum over the few range totals per group gives each range's offset.
     So a group holding most rows is still spread over ``ranges`` tasks.
@@ -62,7 +62,9 @@ def _running_counts(df: DataFrame, value: str, by: Sequence[str], ranges: int |
         keyed = counts.withColumn("_b", F.lit(0))
     else:
         probs = [i / ranges for i in range(1, ranges)]
-        cuts = vals.groupBy(*by).agg(F.percentile_approx(value, probs, 10_000).alias("_cuts"))
+        # Cut at quantiles of the distinct values: window work is per distinct
+        # value, and the compressed rows are already at hand (no second scan).
+        cuts = counts.groupBy(*by).agg(F.percentile_approx(value, probs, 10_000).alias("_cuts"))
         keyed = _join_on(counts, cuts, by) \
             .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
     totals = keyed.groupBy(*by, "_b").agg(F.sum("_c").alias("_bt"))

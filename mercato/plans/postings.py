@@ -11,7 +11,7 @@ folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import LETTERS, SKILL_CHARS, clean_text
@@ -93,13 +93,27 @@ def summary_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent words per field of complete postings; stop words are
-    removed after the top is taken, so fewer than ``k`` may remain."""
+    removed after the top is taken, so fewer than ``k`` may remain.
+
+    One pass over the text counts (field, term) pairs; a per-field rank with
+    a literal bound is planned as a partial top-k before the shuffle, so only
+    a few rows per field and task move.
+    """
     stops, lemmas = word_lists(spark, data_dir)
     df = with_summary_tokens(clean_columns(tx.spread(drop_incomplete(postings(spark, data_dir)))), stops, lemmas)
-    parts = [tx.top_terms(df, "title", tx.tokens("title_clean"), TOP_K["title"]),
-             tx.top_terms(df, "summary", tx.tokens("summary_tokens"), TOP_K["summary"]),
-             tx.top_terms(df, "skills", tx.tokens("skills_clean"), TOP_K["skills"])]
-    top = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    fields = {"title": "title_clean", "summary": "summary_tokens", "skills": "skills_clean"}
+    def labelled(field: str):
+        return lambda t: F.struct(F.lit(field).alias("field"), t.alias("term"))
+
+    tagged_terms = F.flatten(F.array(*[
+        F.transform(F.coalesce(tx.tokens(col), F.array().cast("array<string>")), labelled(field))
+        for field, col in fields.items()]))
+    counts = (df.select(F.explode(tagged_terms).alias("x")).select("x.field", "x.term")
+              .where(F.col("term") != "").groupBy("field", "term").agg(F.count(F.lit(1)).alias("n")))
+    rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("n"), F.asc("term")))
+    limit = F.when(F.col("field") == "title", TOP_K["title"]).when(
+        F.col("field") == "summary", TOP_K["summary"]).otherwise(TOP_K["skills"])
+    top = counts.withColumn("_r", rank).where(F.col("_r") <= max(TOP_K.values())).where(F.col("_r") <= limit)
     stop_df = read_table(spark, data_dir, "stop_words").select(F.col("word").alias("term"))
     return top.join(stop_df, "term", "left_anti").select("field", "term", "n")
 

@@ -10,6 +10,9 @@ single run over all the input, whatever the micro-batch split.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,24 +37,39 @@ def purchase_count_by_country(spark: SparkSession, data_dir: str, work_dir: str
     """Distinct transactions per country, each under the country of its
     earliest-loaded row (ties: smallest country).
 
-    Each micro-batch keeps, per txn_id, its best candidate within the batch
-    and stores it; the result table is rebuilt from the stored candidates
-    after every batch, so a transaction whose earlier row arrives late moves
-    to the right country.
+    Each micro-batch stores, per txn_id, its best candidate within the batch
+    (work proportional to the batch).  After the available input is
+    processed, the per-country counts are rebuilt from the stored candidates
+    and written to the results table, so a transaction whose earlier row
+    arrives late moves to the right country.
     """
     checkpoint, table = locations(spark, "purchase-stream-count", work_dir)
-    results = f"{table}_results"
     stream = read_stream(spark, data_dir, PURCHASES, glob, files_per_batch).select("txn_id", "loaded_at", "country")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         best = batch.groupBy("txn_id").agg(
             F.min(F.struct("loaded_at", F.col("country").isNull().alias("z"), "country")).alias("w"))
         write_batch(best.select("txn_id", "w.loaded_at", "w.country"), f"{table}/candidates", batch_id)
-        counts = _country_counts(spark, f"{table}/candidates")
-        counts.write.mode("overwrite").parquet(f"{results}/batch_id={batch_id}")
 
     run_to_end(stream, handle, checkpoint)
-    return _country_counts(spark, f"{table}/candidates")
+    return _refresh(spark, _country_counts(spark, f"{table}/candidates"), f"{table}/results")
+
+
+def _refresh(spark: SparkSession, result: DataFrame, path: str) -> DataFrame:
+    """Write a job's current result as a new run folder and read it back.
+
+    Earlier runs stay readable (a DataFrame handed out before keeps
+    working); :func:`latest_results` reads the newest run.
+    """
+    run = f"{path}/run={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    result.write.parquet(run)
+    return spark.read.parquet(run)
+
+
+def latest_results(spark: SparkSession, path: str) -> DataFrame:
+    """The newest result run written by a streaming job under ``path``."""
+    runs = spark.read.parquet(path).select(F.max("run")).first()[0]
+    return spark.read.parquet(f"{path}/run={runs}")
 
 
 def _country_counts(spark: SparkSession, candidates: str) -> DataFrame:
@@ -162,4 +180,4 @@ def postings_job_name_counts(spark: SparkSession, data_dir: str, work_dir: str |
     firsts = resolve(spark, f"{table}/firsts", ["job_link"], order, smallest=True)
     titles = firsts.select(clean_text("job_title", LETTERS).alias("title_clean"))
     named = with_labels(titles, "title_clean", {"job_name": (dictionary, "best")}).select("job_name")
-    return agg.count_by(named, ["job_name"])
+    return _refresh(spark, agg.count_by(named, ["job_name"]), f"{table}/results")
