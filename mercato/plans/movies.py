@@ -49,7 +49,7 @@ def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest(spark: SparkSession, input_path: str, output_path: str) -> int:
     """Batch job: read the raw export with its declared schema and write the
     typed table as Parquet.  Returns the number of rows written."""
-    typed(read_declared(spark, input_path, MOVIES)).write.mode("overwrite").parquet(output_path)
+    typed(read_declared(spark, input_path, MOVIES)).write.parquet(output_path)
     return spark.read.parquet(output_path).count()
 
 

@@ -194,12 +194,13 @@ def run_ingest(spark: SparkSession, input_path: str, output_dir: str) -> dict[st
     """Batch job: validate the feed at ``input_path`` and write
     ``<output_dir>/clean`` and ``<output_dir>/quarantine`` as Parquet.
 
-    Fails before reading any row when the feed's schema has drifted.
+    Fails before reading any row when the feed's schema has drifted, and
+    when either output already exists (nothing is replaced).
     """
     raw = read_declared(spark, input_path, PURCHASES)
     clean, quarantine = validate(raw)
-    clean.write.mode("overwrite").parquet(f"{output_dir}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    clean.write.parquet(f"{output_dir}/clean")
+    quarantine.write.parquet(f"{output_dir}/quarantine")
     written = spark.read.parquet(f"{output_dir}/clean").count()
     held = spark.read.parquet(f"{output_dir}/quarantine").count()
     return {"clean": written, "quarantine": held}

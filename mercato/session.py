@@ -66,6 +66,14 @@ def _checkpoint_base(spark: SparkSession) -> str:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (HDFS, S3, local, ...)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the cluster's shared checkpoint folder.
 

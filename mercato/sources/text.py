@@ -51,13 +51,14 @@ def key_value_lines(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -
 
 def write_key_values(df: DataFrame, keys: Sequence[str], values: Sequence[str], path: str,
                      sort: bool = True) -> None:
-    """Write key/value text, ordered by the keys when ``sort`` is set.
+    """Write key/value text to the new location ``path``, ordered by the
+    keys when ``sort`` is set.
 
     The ordering is a range-partitioned sort, so part files are in key
     order and no single task sorts everything.
     """
     out = df.orderBy(*keys) if sort else df
-    key_value_lines(out, keys, values).write.mode("overwrite").text(path)
+    key_value_lines(out, keys, values).write.text(path)
 
 
 def read_key_values(spark: SparkSession, path: str, key_schema: T.StructType,
@@ -79,4 +80,4 @@ def read_key_values(spark: SparkSession, path: str, key_schema: T.StructType,
 def write_tuples(df: DataFrame, key: str, value: str, path: str) -> None:
     """Write one ``(key,value)`` line per row."""
     df.select(F.format_string("(%s,%s)", F.col(key), F.col(value)).alias("value")) \
-        .write.mode("overwrite").text(path)
+        .write.text(path)

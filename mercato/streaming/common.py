@@ -2,8 +2,8 @@
 
 Sources are Parquet folders read with a declared schema; new files are new
 rows.  Sinks are keyed tables written from ``foreachBatch``: every
-micro-batch writes its rows into its own ``batch_id=<n>`` folder, replacing
-any earlier attempt of the same batch.  Together with the stream's
+micro-batch writes its rows into its own ``batch_id=<n>`` folder, and a
+batch id already committed is skipped.  Together with the stream's
 checkpoint (which fixes the files of each batch id), a restart after a
 failure re-runs an unfinished batch with the same rows and id, so nothing is
 lost or counted twice.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from mercato.operators.upsert import latest_per_key
+from mercato.operators.upsert import latest_per_key, merge_batch
 from mercato.session import scratch_dir
 
 
@@ -35,8 +35,9 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Store one micro-batch's rows; idempotent per batch id."""
-    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={int(batch_id)}")
+    """Store one micro-batch's rows; idempotent per batch id (see
+    :func:`mercato.operators.upsert.merge_batch`)."""
+    merge_batch(df, table_dir, batch_id)
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -139,3 +139,19 @@ def test_join_form_of_stop_words_and_lemmas_matches_inline(spark):
     joined = remove_and_replace_by_join(base, "id", "toks", stops, lemmas, "out").select("id", "out")
     assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
     assert dict(map(tuple, inline.collect()))[1] == ["analyst", "like", "datum"]
+
+
+def test_merging_a_batch_twice_changes_nothing(spark, sf_dir, tmp_out):
+    from mercato.operators.upsert import merge_batch, read_current
+
+    raw = P.purchases(spark, sf_dir)
+    table = f"{tmp_out}/current"
+    # Deliveries split by arrival time, as successive batches would come.
+    first_half = raw.where("loaded_at < TIMESTAMP_NTZ'2024-07-01 00:00:00'")
+    assert merge_batch(first_half, table, 1)
+    assert not merge_batch(first_half, table, 1)
+    assert merge_batch(raw.where("loaded_at >= TIMESTAMP_NTZ'2024-07-01 00:00:00'"), table, 2)
+    assert merge_batch(raw, table, 3)
+    got = read_current(spark, table, ["txn_id"], P.version_order())
+    want = P.current_state(raw)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
