@@ -1,4 +1,4 @@
-"""Reference SQL for the tagged-jobs questions, in DuckDB's dialect.
+"""DuckDB statements stating the results of the tagged-jobs questions.
 
 Each statement reads ``job_tags`` and states the result of the like-named
 function in :mod:`mercato.plans.jobs` (both its DataFrame and its Spark SQL

@@ -1,4 +1,4 @@
-"""Reference SQL for the movie queries, in DuckDB's dialect.
+"""DuckDB statements stating the results of the movie queries.
 
 Each statement reads the raw ``movies`` table (and ``status_centroids``)
 and states the result of the like-named function in

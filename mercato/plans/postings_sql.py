@@ -1,4 +1,4 @@
-"""Reference SQL for the posting queries, in DuckDB's dialect.
+"""DuckDB statements stating the results of the posting queries.
 
 DuckDB's regular expressions have no look-arounds, so a whole-word keyword
 hit is written here as ``(^|non-word)keyword(non-word|$)``, a formulation

@@ -1,4 +1,4 @@
-"""Reference SQL for the purchase queries, in DuckDB's dialect.
+"""DuckDB statements stating the results of the purchase queries.
 
 Each statement reads the raw ``purchases`` table and states the result of
 the like-named function in :mod:`mercato.plans.purchases` independently of

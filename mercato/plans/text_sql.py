@@ -1,4 +1,4 @@
-"""Reference SQL for the text-line queries, in DuckDB's dialect."""
+"""DuckDB statements stating the results of the text-line queries."""
 
 LINE_COUNT = "SELECT file_name, count(*) AS n_lines FROM text_lines GROUP BY file_name"
 

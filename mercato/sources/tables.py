@@ -1,7 +1,7 @@
 """Typed access to the input tables.
 
 Each table is one Parquet dataset ``<data_dir>/<name>.parquet``.  The
-declared schemas are the contract of the raw feeds; jobs that must reject a
+declared schemas are the agreed shape of the raw feeds; jobs that must reject a
 drifted feed call :func:`read_declared`, which compares the file schema with
 the declared one before any data is read.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL for the final results of the streaming jobs (DuckDB)."""
+"""DuckDB statements stating the final results of the streaming jobs."""
 
 PURCHASE_COUNT_BY_COUNTRY = """
 WITH w AS (SELECT txn_id, country FROM (
