@@ -21,6 +21,7 @@ def _jobs():
     return {
         "purchases-ingest": lambda s, a: purchases.run_ingest(s, a.input, a.output),
         "purchase-count-by-country": lambda s, a: purchases.run_count_by_country(s, a.input, a.output),
+        "purchase-count-by-city-payment": lambda s, a: purchases.run_count_by_city_payment(s, a.input, a.output),
         "purchase-top-payment-by-city": lambda s, a: purchases.run_top_payment_by_city(
             s, a.input, a.output, a.work).count(),
         "purchase-cities-above-mean": lambda s, a: purchases.run_cities_above_mean(s, a.input, a.output),

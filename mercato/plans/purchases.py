@@ -232,6 +232,12 @@ def run_count_by_country(spark: SparkSession, data_dir: str, output_path: str) -
     write_key_values(count_by_country(spark, data_dir), ["country"], ["n"], output_path)
 
 
+def run_count_by_city_payment(spark: SparkSession, data_dir: str, output_path: str) -> None:
+    """Write ``country,city,payment_type<TAB>n`` lines sorted by the key."""
+    write_key_values(count_by_city_payment(spark, data_dir), ["country", "city", "payment_type"], ["n"],
+                     output_path)
+
+
 def run_top_payment_by_city(spark: SparkSession, data_dir: str, output_path: str,
                             work_dir: str | None = None) -> DataFrame:
     """Two-stage job: counts per (country, city, payment type) are written as

@@ -90,7 +90,8 @@ def purchase_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = N
                     ) -> DataFrame:
     """Keyed current state of purchases (latest loaded_at wins, then the
     greatest price text), split into a clean table and a quarantine of
-    invalid current versions.  Returns the clean table."""
+    invalid current versions, both written under the work folder
+    (``table/clean`` and ``table/quarantine``).  Returns the clean table."""
     checkpoint, table = locations(spark, "purchase-stream-ingest", work_dir)
     stream = read_stream(spark, data_dir, PURCHASES, glob, files_per_batch)
 
@@ -99,7 +100,8 @@ def purchase_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
     run_to_end(stream, handle, checkpoint)
     clean, quarantine = current_purchase_tables(spark, table)
-    return clean
+    _refresh(spark, quarantine, f"{table}/quarantine")
+    return _refresh(spark, clean, f"{table}/clean")
 
 
 def current_purchase_tables(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
@@ -146,15 +148,21 @@ def purchase_daily_totals(spark: SparkSession, data_dir: str, work_dir: str | No
 def text_word_count(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                     files_per_batch: int | None = None, glob: str | None = _glob("text_lines")
                     ) -> DataFrame:
-    """Running word counts (same words as the batch word count)."""
+    """Running word counts (same words as the batch word count).
+
+    A complete-output streaming aggregation: Spark keeps the counts in its
+    state store, and every micro-batch stores the whole current table under
+    its batch id; the newest stored batch is the result.
+    """
     checkpoint, table = locations(spark, "text-word-count", work_dir)
     counts = word_count(read_stream(spark, data_dir, TEXT_LINES, glob, files_per_batch), "line")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
 
-    run_to_end(counts, handle, checkpoint, output_mode="update")
-    return latest_batch_rows(spark, table, ["word"])
+    run_to_end(counts, handle, checkpoint, output_mode="complete")
+    newest = spark.read.parquet(table).select(F.max("batch_id")).first()[0]
+    return spark.read.parquet(f"{table}/batch_id={newest}")
 
 
 # --- postings: distinct links per job name --------------------------------------------------

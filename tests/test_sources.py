@@ -155,3 +155,19 @@ def test_merging_a_batch_twice_changes_nothing(spark, sf_dir, tmp_out):
     got = read_current(spark, table, ["txn_id"], P.version_order())
     want = P.current_state(raw)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_command_line_job_writes_its_output(sf_dir, tmp_out):
+    import json
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = f"{tmp_out}/cli_counts"
+    proc = subprocess.run([sys.executable, "-m", "mercato", "purchase-count-by-city-payment", "--input", sf_dir,
+                           "--output", out, "--master", "local[2]"], cwd=root, capture_output=True, text=True,
+                          timeout=600, env={**os.environ, "PYTHONPATH": root})
+    assert proc.returncode == 0, proc.stderr[-2000:]
+    assert json.loads(proc.stdout.strip().splitlines()[-1])["job"] == "purchase-count-by-city-payment"
+    lines = [line for f in sorted(os.listdir(out)) if f.startswith("part-") for line in open(os.path.join(out, f))]
+    assert lines and all("\t" in line for line in lines)
