@@ -94,3 +94,32 @@ WHERE r <= CASE field WHEN 'title' THEN 10 ELSE 40 END AND term NOT IN (SELECT w
 UPSERT_KEYS = """
 SELECT job_link, max(last_processed_time) AS last_processed_time FROM postings GROUP BY job_link
 """
+
+PROFILE = """
+SELECT column_name, data_type, n_rows, n_nulls FROM (
+  UNPIVOT (SELECT count(*) AS n_rows,
+      count(*) - count(job_link) AS job_link,
+      count(*) - count(last_processed_time) AS last_processed_time,
+      count(*) - count(job_title) AS job_title,
+      count(*) - count(company) AS company,
+      count(*) - count(job_location) AS job_location,
+      count(*) - count(first_seen) AS first_seen,
+      count(*) - count(search_city) AS search_city,
+      count(*) - count(search_country) AS search_country,
+      count(*) - count(search_position) AS search_position,
+      count(*) - count(job_level) AS job_level,
+      count(*) - count(job_type) AS job_type,
+      count(*) - count(job_summary) AS job_summary,
+      count(*) - count(job_skills) AS job_skills
+    FROM postings)
+  ON COLUMNS(* EXCLUDE (n_rows)) INTO NAME column_name VALUE n_nulls) u
+JOIN (VALUES ('job_link', 'string'), ('last_processed_time', 'timestamp_ntz'), ('job_title', 'string'), ('company', 'string'), ('job_location', 'string'), ('first_seen', 'date'), ('search_city', 'string'), ('search_country', 'string'), ('search_position', 'string'), ('job_level', 'string'), ('job_type', 'string'), ('job_summary', 'string'), ('job_skills', 'string')) t(name, data_type) ON t.name = u.column_name
+"""
+
+# Latest processing wins; remaining columns (greatest first, nulls lowest) make ties repeatable.
+UPSERT = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_link ORDER BY last_processed_time DESC,
+    job_title DESC NULLS LAST, company DESC NULLS LAST, job_location DESC NULLS LAST, first_seen DESC NULLS LAST, search_city DESC NULLS LAST, search_country DESC NULLS LAST, search_position DESC NULLS LAST, job_level DESC NULLS LAST, job_type DESC NULLS LAST, job_summary DESC NULLS LAST, job_skills DESC NULLS LAST) AS rn
+  FROM postings) WHERE rn = 1
+"""

@@ -13,6 +13,8 @@ CASES = [
     (P.label_counts, Q.LABEL_COUNTS),
     (P.top_degree, Q.TOP_DEGREE),
     (P.top_terms, Q.TOP_TERMS),
+    (P.profile, Q.PROFILE),
+    (P.upsert, Q.UPSERT),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
