@@ -86,3 +86,18 @@ def test_postings_job_name_counts_resume(spark, sf_dir):
         if rid in keep:
             want[name] = want.get(name, 0) + 1
     assert {r["job_name"]: r["n"] for r in out.collect()} == want
+
+
+@pytest.mark.parametrize("job,table,sql", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
+def test_out_of_order_arrival(spark, sf_dir, job, table, sql):
+    import numpy as np
+
+    t = pq.read_table(os.path.join(sf_dir, f"{table}.parquet"))
+    order = np.random.default_rng(8).permutation(t.num_rows)
+    shuffled = t.take(order)
+    stream_dir = tempfile.mkdtemp(prefix="mercato-stream-")
+    work = tempfile.mkdtemp(prefix="mercato-work-")
+    step = (t.num_rows + 4) // 5
+    for i in range(5):
+        pq.write_table(shuffled.slice(i * step, step), os.path.join(stream_dir, f"part-{i:03d}.parquet"))
+    assert_same(job(spark, stream_dir, work, files_per_batch=2, glob=None), sf_dir, sql)
