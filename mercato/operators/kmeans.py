@@ -108,6 +108,13 @@ def _centre_map(centres: list[tuple], features: Sequence[str]) -> Column:
     return F.expr(f"map({', '.join(entries)})")
 
 
+def _nearest_sql(centres: str, features: Sequence[str]) -> str:
+    """SQL for the id of the nearest centre in array column ``centres``
+    (squared Euclidean distance; ties to the smallest id)."""
+    dist = " + ".join(f"(`{f}` - c.`{f}`) * (`{f}` - c.`{f}`)" for f in features)
+    return f"array_min(transform({centres}, c -> named_struct('d', {dist}, 'id', c.id))).id"
+
+
 def _pass(spark: SparkSession, pts: DataFrame, current: list[tuple], previous: list[tuple] | None,
           schema: T.StructType, by: str, features: Sequence[str]) -> list:
     """One scan: per (group, centre under ``current``) the mean of its points,
@@ -116,12 +123,11 @@ def _pass(spark: SparkSession, pts: DataFrame, current: list[tuple], previous: l
     The centres travel inside the plan as a literal map (they are model
     parameters, size-checked before the loop), so the pass is a projection
     and one partially aggregated group-by; points never move."""
-    feats = [F.col(f) for f in features]
     frame = pts.withColumn("_cur", F.try_element_at(_centre_map(current, features), F.col(by))) \
-        .where(F.col("_cur").isNotNull()).withColumn("_a", _nearest(feats, "_cur", features))
+        .where(F.col("_cur").isNotNull()).withColumn("_a", F.expr(_nearest_sql("_cur", features)))
     if previous is not None:
         frame = frame.withColumn("_prev", F.try_element_at(_centre_map(previous, features), F.col(by))) \
-            .withColumn("_p", F.when(F.col("_prev").isNotNull(), _nearest(feats, "_prev", features)))
+            .withColumn("_p", F.expr(f"CASE WHEN _prev IS NOT NULL THEN {_nearest_sql('_prev', features)} END"))
     else:
         frame = frame.withColumn("_p", F.lit(None).cast("int"))
     return frame.groupBy(by, "_a").agg(
