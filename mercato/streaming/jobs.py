@@ -162,7 +162,8 @@ def text_word_count(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
     run_to_end(counts, handle, checkpoint, output_mode="complete")
     newest = spark.read.parquet(table).select(F.max("batch_id")).first()[0]
-    return spark.read.parquet(f"{table}/batch_id={newest}")
+    # A batch completed by a second attempt may hold identical rows twice.
+    return spark.read.parquet(f"{table}/batch_id={newest}").dropDuplicates(["word"])
 
 
 # --- postings: distinct links per job name --------------------------------------------------
