@@ -37,15 +37,17 @@ def small_table(df: DataFrame, what: str) -> list:
 # --- word count ----------------------------------------------------------------
 
 def word_count(df: DataFrame, text: str | Column, keep: str = "A-Za-z0-9", name: str = "word",
-               count_name: str = "n") -> DataFrame:
+               count_name: str = "n", drop_empty: bool = False) -> DataFrame:
     """Frequencies of words made by splitting at every single space and
     deleting every character outside ``keep`` from each token.
 
-    Runs of spaces and empty lines give empty words, which are counted too;
-    case matters.
+    Runs of spaces and empty lines give empty words, which are counted too
+    unless ``drop_empty``; case matters.
     """
     tokens = df.select(F.explode(F.split(_c(text), " ", -1)).alias("t"))
     words = tokens.select(F.regexp_replace("t", f"[^{keep}]", "").alias(name))
+    if drop_empty:
+        words = words.where(F.col(name) != "")
     return words.groupBy(name).agg(F.count(F.lit(1)).alias(count_name))
 
 

@@ -92,11 +92,17 @@ def majority_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- filters ------------------------------------------------------------------
 
-def skill_and_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jobs wanting Teamwork, Python and Java (substrings, case-sensitive)."""
+def skill_and_languages(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
+    """Jobs wanting Teamwork, Python and Java (substrings, case-sensitive,
+    so JavaScript counts as Java).  With ``exact`` each must be a whole tag."""
     df = job_tags(spark, data_dir)
-    cond = (F.col("soft_skills").contains("Teamwork") & F.col("programming_languages").contains("Python")
-            & F.col("programming_languages").contains("Java"))
+    if exact:
+        soft, langs = tag_list("soft_skills"), tag_list("programming_languages")
+        cond = (F.array_contains(soft, "Teamwork") & F.array_contains(langs, "Python")
+                & F.array_contains(langs, "Java"))
+    else:
+        cond = (F.col("soft_skills").contains("Teamwork") & F.col("programming_languages").contains("Python")
+                & F.col("programming_languages").contains("Java"))
     return df.where(cond).select("job_id", "job_name", "programming_languages", "soft_skills")
 
 

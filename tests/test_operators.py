@@ -84,3 +84,24 @@ def test_tagging_matches_python_regex(spark):
                 hits[(label, prio)] = hits.get((label, prio), 0) + 1
         want = min(hits, key=lambda lp: (-hits[lp], lp[1]))[0] if hits else "other"
         assert r["best"] == want, r["text"]
+
+
+def test_word_count_can_drop_the_empty_word(spark):
+    df = spark.createDataFrame([("a  b",), ("",)], "line string")
+    assert {r["word"] for r in tx.word_count(df, "line", drop_empty=True).collect()} == {"a", "b"}
+
+
+def test_exact_tag_filter_excludes_javascript(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from mercato.plans import jobs as J
+
+    loose = {r["job_id"] for r in J.skill_and_languages(spark, sf_dir).collect()}
+    exact = J.skill_and_languages(spark, sf_dir, exact=True).collect()
+    assert {r["job_id"] for r in exact} <= loose
+    for r in exact:
+        assert "Java" in r["programming_languages"].split("-") and "Python" in r["programming_languages"].split("-")
+    js_only = J.job_tags(spark, sf_dir).where(
+        F.col("programming_languages").contains("JavaScript") & ~F.array_contains(
+            F.split("programming_languages", "-"), "Java")).select("job_id")
+    assert not ({r["job_id"] for r in js_only.collect()} & {r["job_id"] for r in exact})
