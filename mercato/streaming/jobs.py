@@ -32,8 +32,8 @@ def _glob(table: str) -> str:
 # --- purchases: distinct transactions per country ------------------------------------
 
 def purchase_count_by_country(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                              files_per_batch: int | None = None, glob: str | None = _glob("purchases")
-                              ) -> DataFrame:
+                              files_per_batch: int | None = None, glob: str | None = _glob("purchases"),
+                              refresh_every_batch: bool = False) -> DataFrame:
     """Distinct transactions per country, each under the country of its
     earliest-loaded row (ties: smallest country).
 
@@ -41,7 +41,9 @@ def purchase_count_by_country(spark: SparkSession, data_dir: str, work_dir: str
     (work proportional to the batch).  After the available input is
     processed, the per-country counts are rebuilt from the stored candidates
     and written to the results table, so a transaction whose earlier row
-    arrives late moves to the right country.
+    arrives late moves to the right country.  ``refresh_every_batch`` also
+    rewrites the results after each micro-batch (for streams that never
+    stop), at the cost of one pass over the stored candidates per batch.
     """
     checkpoint, table = locations(spark, "purchase-stream-count", work_dir)
     stream = read_stream(spark, data_dir, PURCHASES, glob, files_per_batch).select("txn_id", "loaded_at", "country")
@@ -50,6 +52,8 @@ def purchase_count_by_country(spark: SparkSession, data_dir: str, work_dir: str
         best = batch.groupBy("txn_id").agg(
             F.min(F.struct("loaded_at", F.col("country").isNull().alias("z"), "country")).alias("w"))
         write_batch(best.select("txn_id", "w.loaded_at", "w.country"), f"{table}/candidates", batch_id)
+        if refresh_every_batch:
+            _refresh(spark, _country_counts(spark, f"{table}/candidates"), f"{table}/results")
 
     run_to_end(stream, handle, checkpoint)
     return _refresh(spark, _country_counts(spark, f"{table}/candidates"), f"{table}/results")

@@ -101,3 +101,18 @@ def test_out_of_order_arrival(spark, sf_dir, job, table, sql):
     for i in range(5):
         pq.write_table(shuffled.slice(i * step, step), os.path.join(stream_dir, f"part-{i:03d}.parquet"))
     assert_same(job(spark, stream_dir, work, files_per_batch=2, glob=None), sf_dir, sql)
+
+
+def test_results_refreshed_every_batch(spark, sf_dir):
+    from mercato.streaming.jobs import latest_results
+
+    paths, stream_dir = _staged(sf_dir, "purchases", parts=3)
+    work = tempfile.mkdtemp(prefix="mercato-work-")
+    _move_in(paths, stream_dir)
+    out = S.purchase_count_by_country(spark, stream_dir, work, files_per_batch=1, glob=None,
+                                      refresh_every_batch=True)
+    runs = spark.read.parquet(f"{work}/table/results").select("run").distinct().count()
+    assert runs == 4  # one per micro-batch, plus the final refresh
+    assert sorted(map(tuple, latest_results(spark, f"{work}/table/results").collect())) == \
+        sorted(map(tuple, out.collect()))
+    assert_same(out, sf_dir, Q.PURCHASE_COUNT_BY_COUNTRY)
