@@ -150,9 +150,10 @@ def kmeans(spark: SparkSession, points: DataFrame, centroids: DataFrame, by: str
     pts = points_frame(points, by, features).persist(StorageLevel.MEMORY_AND_DISK)
     schema = T.StructType([T.StructField(by, T.StringType()), T.StructField("centroid_id", T.IntegerType())]
                           + [T.StructField(f, T.DoubleType()) for f in features])
-    current = [tuple(r) for r in centroids.select(by, "centroid_id", *features).collect()]
+    current = [tuple(r) for r in centroids.select(by, "centroid_id", *features)
+               .limit(MAX_BROADCAST_CENTRES + 1).collect()]
     if len(current) > MAX_BROADCAST_CENTRES:
-        raise ValueError("centre table too large to broadcast")
+        raise ValueError(f"more than {MAX_BROADCAST_CENTRES} centres; too many to ship to every task")
     previous: list[tuple] | None = None
     updates: dict[str, int] = {}
     n_points: dict[tuple, int] = {}
