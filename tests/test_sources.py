@@ -1,7 +1,6 @@
 """Sinks and sources: exact round trips, declared schemas, job outputs."""
 
 import os
-import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
