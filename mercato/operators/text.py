@@ -172,32 +172,44 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _other_hit_sql(text: str, keyword: str) -> str:
-    # Phrases and keywords with symbols: a substring test first (cheap),
-    # the exact whole-word regular expression only when it passes.  ``text``
-    # is already lower-cased.
+def _pieces(keyword: str) -> list[str]:
+    """Maximal word runs inside a keyword.  Wherever the keyword hits, each
+    of them is also a maximal word run of the text, so their presence is a
+    necessary condition that costs a look-up instead of a scan."""
+    return sorted(set(_WORD_RUN.findall(keyword.lower())))
+
+
+def _other_hit_sql(text: str, keyword: str, present: str | None = None) -> str:
+    # Phrases and keywords with symbols: all their word runs must be present
+    # (hash look-ups), then a substring test, and only then the exact
+    # whole-word regular expression.  ``text`` is already lower-cased.
     pattern = sql_string(f"(?i){keyword_pattern(keyword)}")
-    return f"coalesce(contains({text}, {sql_string(keyword.lower())}) AND {text} RLIKE {pattern}, false)"
+    test = f"contains({text}, {sql_string(keyword.lower())}) AND {text} RLIKE {pattern}"
+    pieces = _pieces(keyword)
+    if present is not None and pieces:
+        test = f"size(array_intersect({present}, {sql_array(pieces)})) = {len(pieces)} AND {test}"
+    return f"coalesce({test}, false)"
 
 
 def _present_sql(runs: str, dictionary_rows: Sequence) -> str:
     """The dictionary's single-word keywords that occur among the runs: one
     hash-based intersection per row and dictionary."""
-    single, _ = _split_keywords([r["keyword"] for r in dictionary_rows])
-    return f"array_intersect({runs}, {sql_array(single)})" if single else "array()"
+    single, other = _split_keywords([r["keyword"] for r in dictionary_rows])
+    vocabulary = sorted(set(single) | {p for k in other for p in _pieces(k)})
+    return f"array_intersect({runs}, {sql_array(vocabulary)})" if vocabulary else "array()"
 
 
 def _label_hit_sql(text: str, present: str, keywords: Sequence[str]) -> str:
     single, other = _split_keywords(keywords)
     parts = [f"coalesce(arrays_overlap({present}, {sql_array(single)}), false)"] if single else []
-    parts += [_other_hit_sql(text, k) for k in other]
+    parts += [_other_hit_sql(text, k, present) for k in other]
     return " OR ".join(parts) if parts else "false"
 
 
 def _label_score_sql(text: str, present: str, keywords: Sequence[str]) -> str:
     single, other = _split_keywords(keywords)
     parts = [f"size(array_intersect({present}, {sql_array(single)}))"] if single else []
-    parts += [f"CAST({_other_hit_sql(text, k)} AS INT)" for k in other]
+    parts += [f"CAST({_other_hit_sql(text, k, present)} AS INT)" for k in other]
     return " + ".join(parts) if parts else "0"
 
 
@@ -206,9 +218,9 @@ def _ref(col: str) -> str:
 
 
 def present_keywords(runs: str, dictionary_rows: Sequence) -> Column:
-    """Column of the dictionary's single-word keywords found among ``runs``
-    (a :func:`word_runs` column); feed it to :func:`tag_labels` or
-    :func:`best_label`."""
+    """Column of the dictionary's words found among ``runs`` (a
+    :func:`word_runs` column): its single-word keywords and the word runs of
+    its other keywords.  Feed it to :func:`tag_labels` or :func:`best_label`."""
     return F.expr(_present_sql(_ref(runs), dictionary_rows))
 
 
