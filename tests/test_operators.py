@@ -105,3 +105,52 @@ def test_exact_tag_filter_excludes_javascript(spark, sf_dir):
         F.col("programming_languages").contains("JavaScript") & ~F.array_contains(
             F.split("programming_languages", "-"), "Java")).select("job_id")
     assert not ({r["job_id"] for r in js_only.collect()} & {r["job_id"] for r in exact})
+
+
+def test_current_state_is_independent_of_batch_split_and_order(spark, tmp_out):
+    from pyspark.sql import functions as F
+
+    from mercato.operators.upsert import latest_per_key, merge_batch, read_current
+
+    rnd = random.Random(4)
+    rows = [(rnd.randint(1, 30), rnd.randint(0, 5), rnd.choice([None, "1", "2", "10"]), rnd.choice(["a", "b", None]))
+            for _ in range(300)]
+    df = spark.createDataFrame(rows, "k int, t int, price string, other string")
+    order = [F.col("t"), F.col("price"), F.col("other")]
+    want = sorted(map(tuple, latest_per_key(df, ["k"], order).collect()), key=repr)
+    rnd.shuffle(rows)
+    cuts = sorted(rnd.sample(range(1, len(rows)), 4))
+    parts = [rows[a:b] for a, b in zip([0] + cuts, cuts + [len(rows)])]
+    table = f"{tmp_out}/keyed"
+    for i, part in reversed(list(enumerate(parts))):  # arrive in reverse order
+        merge_batch(spark.createDataFrame(part, df.schema), table, i)
+    merge_batch(spark.createDataFrame(parts[0], df.schema), table, 0)  # re-run of a committed batch
+    got = sorted(map(tuple, read_current(spark, table, ["k"], order).collect()), key=repr)
+    assert got == want
+    # Brute force: per key the row with the greatest (t, price, other), nulls lowest.
+    def rank(r):
+        return tuple((x is not None, x) for x in r[1:])
+    best = {}
+    for r in rows:
+        if r[0] not in best or rank(r) > rank(best[r[0]]):
+            best[r[0]] = r
+    assert got == sorted(best.values(), key=repr)
+
+
+def test_members_above_mean_matches_brute_force(spark):
+    rnd = random.Random(9)
+    rows = [(rnd.choice(["p", "q", None]), rnd.choice(["x", "y", "z", None]), rnd.randint(1, 50)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "g string, m string, v bigint")
+    got = {r["g"]: (r["mean"], r["members"]) for r in members_above_mean(df, "g", "m", "v").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = [r for r in rows if r[0] == g]
+        mean = sum(r[2] for r in vals) / len(vals)
+        totals = {}
+        for _, m, v in vals:
+            if m is not None:
+                totals[m] = totals.get(m, 0) + v
+        want[g] = (mean, sorted(m for m, t in totals.items() if t >= mean))
+    assert set(got) == set(want)
+    for g in want:
+        assert got[g][0] == pytest.approx(want[g][0]) and got[g][1] == want[g][1]
