@@ -11,7 +11,11 @@ A SQL function cannot sit directly inside a generator such as
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # Placeholder the tagged-jobs table stores when a list has no labels.
 _MISSING = "No found"
@@ -48,3 +52,12 @@ def register_functions(spark: SparkSession) -> None:
     """Create (or replace) every function of :data:`FUNCTIONS` in the session."""
     for name, (params, returns, body) in FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
+
+
+def register_python_function(spark: SparkSession, name: str, fn: Callable, return_type: DataType | str) -> None:
+    """Make a user's own Python function callable from SQL as ``name``.
+
+    Rows reach Python in Arrow batches.  This is the slow path, meant for
+    logic that has no SQL form; none of the library's own jobs use it.
+    """
+    spark.udf.register(name, F.udf(fn, return_type, useArrow=True))

@@ -76,3 +76,12 @@ def test_sql_functions_are_null_safe(spark):
                               in_city_with_degree('Cincinnati', 'No found', 'Cincinnati') AS h""").first()
     assert (row["a"], row["b"], row["c"], row["d"], row["e"], row["f"], row["g"], row["h"]) == \
         (False, True, [], [], ["a", "b"], 2, False, False)
+
+
+def test_user_python_function_from_sql(spark):
+    from mercato.functions.sql import register_python_function
+
+    register_python_function(spark, "initials", lambda s: None if s is None else "".join(w[0] for w in s.split()),
+                             "string")
+    rows = spark.sql("SELECT initials(x) AS i FROM VALUES ('Data Engineer'), (NULL) AS t(x)").collect()
+    assert sorted((r["i"] for r in rows), key=lambda v: (v is None, v)) == ["DE", None]
