@@ -199,6 +199,15 @@ def status_kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
         "status", "centroid_id", "runtime", "popularity", "n_points")
 
 
+def status_seeded_step(spark: SparkSession, data_dir: str, k: int = 6, seed: int = 7) -> DataFrame:
+    """The clustering flow as a whole: seeded random centres per status,
+    then one k-means update of them on runtime and popularity."""
+    pts = km.points_frame(movies(spark, data_dir), "status", FEATURES)
+    seeds = status_seed_centroids(spark, data_dir, k, seed)
+    return km.kmeans_step(pts, seeds, "status", FEATURES).select(
+        "status", "centroid_id", "runtime", "popularity", "n_points")
+
+
 def status_kmeans(spark: SparkSession, data_dir: str, max_updates: int = 20) -> DataFrame:
     """K-means per status from the given centres until assignments settle."""
     return km.kmeans(spark, movies(spark, data_dir), _centroids(spark, data_dir), "status",

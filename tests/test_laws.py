@@ -167,3 +167,26 @@ def test_exact_quantiles_match_python(spark, ranges):
     for g, xs in groups.items():
         assert (got[g]["p25"], got[g]["p50"], got[g]["p75"]) == (_disc(xs, .25), _disc(xs, .5), _disc(xs, .75))
         assert med[g] == pytest.approx(_median(xs))
+
+
+def test_seeded_step_matches_brute_force(spark, sf_dir):
+    seeds = {}
+    for r in M.status_seed_centroids(spark, sf_dir, 6, 7).collect():
+        seeds.setdefault(r["status"], {})[r["centroid_id"]] = np.array([r["runtime"], r["popularity"]])
+    points = {}
+    for s, rt, p in duck(sf_dir, "SELECT status, runtime, popularity FROM movies WHERE status IS NOT NULL "
+                                 "AND runtime IS NOT NULL AND popularity IS NOT NULL"):
+        points.setdefault(s, []).append((rt, p))
+    want = {}
+    for g, pts in points.items():
+        pts = np.array(pts)
+        ids = sorted(seeds[g])
+        arr = np.array([seeds[g][i] for i in ids])
+        assign = np.array([ids[j] for j in ((pts[:, None, :] - arr[None]) ** 2).sum(axis=2).argmin(axis=1)])
+        for i in sorted(set(assign)):
+            want[(g, i)] = (*pts[assign == i].mean(axis=0), int((assign == i).sum()))
+    got = {(r["status"], r["centroid_id"]): (r["runtime"], r["popularity"], r["n_points"])
+           for r in M.status_seeded_step(spark, sf_dir).collect()}
+    assert set(got) == set(want)
+    for key, (rt, p, n) in want.items():
+        assert got[key][0] == pytest.approx(rt) and got[key][1] == pytest.approx(p) and got[key][2] == n
