@@ -158,9 +158,14 @@ def kmeans(spark: SparkSession, points: DataFrame, centroids: DataFrame, by: str
     updates: dict[str, int] = {}
     n_points: dict[tuple, int] = {}
     done: set[str] = set()
+    active: set | None = None  # groups still iterating; None before the first pass
     try:
         for _ in range(max_updates + 1):
-            stats = _pass(spark, pts, current, previous, schema, by, features)
+            # Only groups still iterating take part in a pass: once a large
+            # group has settled, its points are no longer assigned.
+            cur = [r for r in current if active is None or r[0] in active]
+            prev = None if previous is None else [r for r in previous if active is None or r[0] in active]
+            stats = _pass(spark, pts, cur, prev, schema, by, features)
             changed: dict[str, int] = {}
             for r in stats:
                 changed[r[by]] = changed.get(r[by], 0) + r["_changed"]
