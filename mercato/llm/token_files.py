@@ -81,9 +81,10 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(blocks, pa.binary())],
                                              names=["doc_id", "n_tokens", "blocks"])
 
-    rows = with_ids(docs, tokenizer_json, end_id).mapInArrow(packed, "doc_id long, n_tokens long, blocks binary")
-    in_order = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    with_running_totals(in_order, "n_tokens").write.option("compression", "zstd").parquet(path)
+    # Texts are put in order before they are encoded: finding the ranges reads the rows once more.
+    in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = with_ids(in_order, tokenizer_json, end_id).mapInArrow(packed, "doc_id long, n_tokens long, blocks binary")
+    with_running_totals(rows, "n_tokens").write.option("compression", "zstd").parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
