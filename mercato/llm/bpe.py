@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -23,7 +24,7 @@ from mercato.sources.tables import read_table
 
 #: How byte-level tokenizers split a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 800_000  # words; the store is emptied when it grows beyond
+REMEMBERED = 500_000  # words; the store is emptied when it grows beyond
 
 
 def byte_letters() -> dict[str, int]:
@@ -119,6 +120,12 @@ class ByteBpe:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def coder_of(tokenizer_json: str) -> ByteBpe:
+    """The coder of this worker process, which keeps what it learnt from task to task."""
+    return ByteBpe(tokenizer_json)
+
+
 def _mapped(df: DataFrame, source: str, result: str, schema: str, make) -> DataFrame:
     """Add a column made from another one, batch by batch; ``make`` is called once for each task."""
 
@@ -136,7 +143,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """``(doc_id, ids)`` of every document; null text is empty and has no ids."""
 
     def make():
-        bpe = ByteBpe(tokenizer_json)
+        bpe = coder_of(tokenizer_json)
         return lambda text: bpe.encode(text or ""), pa.list_(pa.int32())
 
     return _mapped(docs.select(F.col("doc_id").cast("long"), "text"), "text", "ids", "doc_id long, text string", make).drop("text")
@@ -146,7 +153,7 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """``(doc_id, ids, decoded)``: the text that each document's ids stand for."""
 
     def make():
-        return ByteBpe(tokenizer_json).decode, pa.string()
+        return coder_of(tokenizer_json).decode, pa.string()
 
     return _mapped(encoded.select("doc_id", "ids"), "ids", "decoded", "doc_id long, ids array<int>", make)
 

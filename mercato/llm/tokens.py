@@ -6,6 +6,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ RARE_SPACE = "\x0b\x0c\x1c-\x1f\x85\xa0  -     　"
 #: A single space between other characters: no token reaches across its left side.
 CUT = re.compile(r"(?<=[^ \t\n\r]) (?=[^ \t\n\r])")
 BLOCK = 1 << 20  # characters encoded at a time
-REMEMBERED = 1_500_000  # pieces; the store is emptied when it grows beyond
+REMEMBERED = 800_000  # pieces; the store is emptied when it grows beyond
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -78,6 +79,12 @@ class Encoder:
         return b"".join(map(known.__getitem__, pieces))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> Encoder:
+    """The encoder of this worker process, which keeps its pieces from task to task."""
+    return Encoder(tokenizer_json)
+
+
 def with_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """``(doc_id, doc_tokens, ids)`` of every document: its ids, ``end_id`` last, as 32-bit integers.
 
@@ -86,7 +93,7 @@ def with_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     end = as_bytes([end_id])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_json)
+        encoder = encoder_of(tokenizer_json)
         for batch in batches:
             ids = [encoder.encode(x.as_py() or "") + end for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
