@@ -19,7 +19,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.tokens import blocks, tokenizer_file
+from mercato.llm.shared import Step, piped
+from mercato.llm.tokens import BLOCK, blocks, tokenizer_file
 from mercato.sources.tables import read_table
 
 #: How byte-level tokenizers split a text into words.
@@ -96,25 +97,42 @@ class ByteBpe:
                 end -= len(self.bytes[last[end]])
             yield word, found[::-1]
 
+    def learn(self, words: Iterable[str]) -> None:
+        """Work out the words that are not known yet, all in one walk over their trie."""
+        words = set(words)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [w.encode() for w in words if w not in self.known]
+        self.known.update((w.decode(), ids) for w, ids in self.encode_words(new))
+
     def encode(self, text: str) -> list[int]:
         """Ids of a text; the strings of special tokens are those tokens."""
-        found: list[int] = []
-        for part in self.at_special.split(text) if self.at_special else [text]:
-            if part in self.special:
-                found.append(self.special[part])
-                continue
-            for block in blocks(part):
-                words = self.split.findall(block)
-                new = {w for w in words if w not in self.known}
-                if new:
-                    if len(self.known) > REMEMBERED:
-                        self.known.clear()
-                        new = set(words)
-                    self.known.update((w.decode(), k) for w, k in self.encode_words(w.encode() for w in new))
-                for ids in map(self.known.__getitem__, words):
-                    found += ids
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        """Ids of several texts, whose new words share their beginnings."""
+        found: list[list[int]] = [[] for _ in texts]
+        waiting, size = [], 0
+        for ids, text in zip(found, texts):
+            for part in self.at_special.split(text) if self.at_special else [text]:
+                for block in [part] if part in self.special else blocks(part):
+                    waiting.append((ids, [block] if part in self.special else self.split.findall(block)))
+                    size += len(block)
+                    if size > BLOCK:
+                        self._append(waiting)
+                        waiting, size = [], 0
+        self._append(waiting)
         return found
 
+    def _append(self, waiting: list[tuple[list[int], list[str]]]) -> None:
+        """Look up the words that wait, and add their ids to those of their texts."""
+        self.learn(w for _, words in waiting for w in words if w not in self.special)
+        self.known.update((w, [k]) for w, k in self.special.items())
+        known = self.known
+        for ids, words in waiting:
+            for some in map(known.__getitem__, words):
+                ids += some
+
     def decode(self, ids: list[int]) -> str:
         """Text of ids; bytes that are not UTF-8 become replacement characters."""
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -126,42 +144,45 @@ def coder_of(tokenizer_json: str) -> ByteBpe:
     return ByteBpe(tokenizer_json)
 
 
-def _mapped(df: DataFrame, source: str, result: str, schema: str, make) -> DataFrame:
-    """Add a column made from another one, batch by batch; ``make`` is called once for each task."""
+def encoding(tokenizer_json: str) -> Step:
+    """Step from ``(doc_id, text)`` to ``(doc_id, ids)``; null text is empty and has no ids."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert, kind = make()
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = coder_of(tokenizer_json)
         for batch in batches:
-            values = batch.column(batch.schema.get_field_index(source))
-            made = pa.array([convert(x) for x in values.to_pylist()], kind)
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, result])
+            ids = bpe.encode_all([t or "" for t in batch.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
-    return df.mapInArrow(run, f"{schema}, {result} {'string' if result == 'decoded' else 'array<int>'}")
+    return encoded
 
 
-def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``(doc_id, ids)`` of every document; null text is empty and has no ids."""
+def decoding(tokenizer_json: str) -> Step:
+    """Step from ``(doc_id, ids)`` to ``(doc_id, ids, decoded)``: the text that the ids stand for."""
 
-    def make():
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder_of(tokenizer_json)
-        return lambda text: bpe.encode(text or ""), pa.list_(pa.int32())
+        for batch in batches:
+            texts = [bpe.decode(ids or []) for ids in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "decoded"])
 
-    return _mapped(docs.select(F.col("doc_id").cast("long"), "text"), "text", "ids", "doc_id long, text string", make).drop("text")
+    return decoded
 
 
-def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``(doc_id, ids, decoded)``: the text that each document's ids stand for."""
+def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``(doc_id, ids)`` of every document; null text is empty and has no ids."""
+    return piped(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id long, ids array<int>", encoding(tokenizer_json))
 
-    def make():
-        return coder_of(tokenizer_json).decode, pa.string()
 
-    return _mapped(encoded.select("doc_id", "ids"), "ids", "decoded", "doc_id long, ids array<int>", make)
+def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``(doc_id, ids, decoded)``: the text that each document's ids stand for; null ids are none."""
+    return piped(encoded.select("doc_id", "ids"), "doc_id long, ids array<int>, decoded string", decoding(tokenizer_json))
 
 
 def document_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every row of ``documents``; returns token counts and digests of ids and text."""
     vocabulary = tokenizer_file("byte_bpe_50k.json")
-    decoded = decode_documents(encode_documents(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").cast("long"), "text")
+    decoded = piped(docs, "doc_id long, ids array<int>, decoded string", encoding(vocabulary), decoding(vocabulary))
     listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

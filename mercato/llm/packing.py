@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.shared import staged, with_global_offsets, with_running_totals
-from mercato.llm.tokens import tokenizer_file, with_ids
+from mercato.llm.shared import piped, running_totals, staged, with_global_offsets
+from mercato.llm.tokens import encoding, tokenizer_file
 from mercato.sources.tables import read_table
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -45,9 +45,10 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int, length: int = 2048)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows
                                              else [pa.array([], t) for t in types], names=names)
 
-    numbered = with_running_totals(with_ids(docs, tokenizer_json, end_id), "doc_tokens")
+    numbered = piped(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id long, doc_tokens long, ids binary, part int, before long",
+                     encoding(tokenizer_json, end_id), running_totals("doc_tokens"))
     placed = with_global_offsets(staged(numbered, "packing"), "doc_tokens")
-    return placed.mapInArrow(cut, PIECE)
+    return piped(placed.select("doc_id", "doc_tokens", "ids", "start"), PIECE, cut)
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from mercato.session import scratch_dir
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def staged(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     """Write ``df`` once to the cluster's shared scratch folder and read it back.
@@ -25,14 +27,24 @@ def staged(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_running_totals(df: DataFrame, size: str) -> DataFrame:
-    """Add ``part`` (the partition) and ``before`` (sum of ``size`` over its earlier rows).
+def piped(df: DataFrame, schema: str | T.StructType, *steps: Step) -> DataFrame:
+    """Send Arrow batches through several steps in one worker process, a few hundred rows at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
+        for step in steps:
+            batches = step(batches)
+        return batches
+
+    return df.mapInArrow(run, schema)
+
+
+def running_totals(size: str) -> Step:
+    """Step that adds ``part`` (the partition) and ``before`` (sum of ``size`` over its earlier rows).
 
-    Rows keep their order.  Stage the result before using it, so that both
-    columns stay as written whatever is recomputed later.
+    Stage the result before using it, so that both columns stay as written
+    whatever is recomputed later.
     """
-    schema = T.StructType([*df.schema.fields, T.StructField("part", T.IntegerType()),
-                           T.StructField("before", T.LongType())])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, total = TaskContext.get().partitionId(), 0
@@ -43,7 +55,7 @@ def with_running_totals(df: DataFrame, size: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "part", "before"])
             total = ends[-1].as_py() if len(batch) else total
 
-    return df.mapInArrow(number, schema)
+    return number
 
 
 def with_global_offsets(df: DataFrame, size: str) -> DataFrame:

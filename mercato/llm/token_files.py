@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.shared import with_global_offsets, with_running_totals
-from mercato.llm.tokens import tokenizer_file, with_ids
+from mercato.llm.shared import piped, running_totals, with_global_offsets
+from mercato.llm.tokens import encoding, tokenizer_file
 from mercato.session import scratch_dir
 from mercato.sources.tables import read_table
 
@@ -82,9 +82,10 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -
                                              names=["doc_id", "n_tokens", "blocks"])
 
     # Texts are put in order before they are encoded: finding the ranges reads the rows once more.
-    in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    rows = with_ids(in_order, tokenizer_json, end_id).mapInArrow(packed, "doc_id long, n_tokens long, blocks binary")
-    with_running_totals(rows, "n_tokens").write.option("compression", "zstd").parquet(path)
+    in_order = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = piped(in_order, "doc_id long, n_tokens long, blocks binary, part int, before long",
+                 encoding(tokenizer_json, end_id), packed, running_totals("n_tokens"))
+    rows.write.option("compression", "zstd").parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -101,8 +102,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                                              names=["doc_id", "start", "n_tokens", "ids"])
 
     stored = with_global_offsets(spark.read.parquet(path), "n_tokens")
-    return (stored.select("doc_id", "start", "n_tokens", "blocks")
-            .mapInArrow(unpacked, "doc_id long, start long, n_tokens long, ids binary"))
+    return piped(stored.select("doc_id", "start", "n_tokens", "blocks"), "doc_id long, start long, n_tokens long, ids binary", unpacked)
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

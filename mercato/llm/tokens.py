@@ -10,8 +10,8 @@ from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from mercato.llm.shared import Step
 
 #: A run of other characters with the space before it, or the white space between such runs.
 PIECES = re.compile(r" ?[^ \t\n\r]+|[ \t\n\r]+(?![^ \t\n\r])|[ \t\n\r]+")
@@ -85,8 +85,8 @@ def encoder_of(tokenizer_json: str) -> Encoder:
     return Encoder(tokenizer_json)
 
 
-def with_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """``(doc_id, doc_tokens, ids)`` of every document: its ids, ``end_id`` last, as 32-bit integers.
+def encoding(tokenizer_json: str, end_id: int) -> Step:
+    """Step from ``(doc_id, text)`` to ``(doc_id, doc_tokens, ids)``: all ids, ``end_id`` last, as 32-bit integers.
 
     Null text counts as empty and has the end id alone.
     """
@@ -100,4 +100,4 @@ def with_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
                 [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 names=["doc_id", "doc_tokens", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, doc_tokens long, ids binary")
+    return encoded

@@ -1,6 +1,6 @@
 import random
 
-from mercato.llm.shared import connected_components, staged, with_global_offsets, with_running_totals
+from mercato.llm.shared import connected_components, piped, running_totals, staged, with_global_offsets
 
 
 def by_search(links):
@@ -35,7 +35,8 @@ def test_no_links(spark):
 
 def test_offsets_count_all_earlier_rows(spark):
     rows = spark.range(100, numPartitions=7).selectExpr("id", "id % 5 as size")
-    got = with_global_offsets(staged(with_running_totals(rows, "size"), "offsets"), "size").orderBy("id").collect()
+    numbered = piped(rows, "id long, size long, part int, before long", running_totals("size"))
+    got = with_global_offsets(staged(numbered, "offsets"), "size").orderBy("id").collect()
     total = 0
     for row in got:
         assert row.start == total
