@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.shared import staged
@@ -116,21 +116,28 @@ def sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def disclosed() -> Column:
+    """Share of an entity's information that a word reveals; it falls with the number of documents with the word."""
+    both = F.least("both", "with_term", "with_entity")
+    information = F.log(F.col("n") / F.col("with_entity"))
+    return F.when(information > 0, F.log(F.col("n") * both / (F.col("with_term") * F.col("with_entity"))) / information)
+
+
 def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     """``(entity, term, disclosed)``: words that reveal an entity, measured on all documents."""
+    total = docs.agg(F.count("*").alias("n")).scalar()
+    present = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
+    # A word occurs in at least the documents that have it next to an entity.
+    nearby = near.groupBy("term").agg(F.count_distinct("doc_id").alias("with_term"))
     together = (near.where("term != ''").groupBy("entity", "term", "context").agg(F.count_distinct("doc_id").alias("docs"))
                 .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("docs").alias("both"))
-                .where(F.col("contexts") >= CONTEXTS))
-    together = staged(together, "entity-terms")
+                .where(F.col("contexts") >= CONTEXTS)
+                .join(present, "entity").join(nearby, "term").withColumn("n", total))
+    together = staged(together.where(disclosed() >= DISCLOSED).drop("with_term"), "entity-terms")
     terms = sized(staged(together.select("term").distinct(), "terms"))
     words = F.array_distinct(F.split(F.lower("text"), r"(?U)\W+"))
     used = docs.select(F.explode(words).alias("term")).join(terms, "term").groupBy("term").agg(F.count("*").alias("with_term"))
-    present = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    total = docs.agg(F.count("*").alias("n")).scalar()
-    measured = together.join(used, "term").join(present, "entity").withColumn("n", total)
-    information = F.log(F.col("n") / F.col("with_entity"))
-    mutual = F.log(F.col("n") * F.least("both", "with_term", "with_entity") / (F.col("with_term") * F.col("with_entity")))
-    return (measured.where(information > 0).select("entity", "term", (mutual / information).alias("disclosed"))
+    return (together.join(used, "term").select("entity", "term", disclosed().alias("disclosed"))
             .where(F.col("disclosed") >= DISCLOSED))
 
 
