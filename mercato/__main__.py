@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="input data folder (or file for ingest jobs)")
     parser.add_argument("--output", required=True, help="output location")
     parser.add_argument("--work", default=None, help="folder for intermediate hand-over files")
-    parser.add_argument("--batch-id", type=int, default=0, help="delivery batch id for merges")
+    parser.add_argument("--batch-id", type=int, default=None, help="delivery batch id for merges; made from the rows if not given")
     parser.add_argument("--jdbc-url", default=None, help="database URL for postings-enrich")
     parser.add_argument("--jdbc-table", default="job_tags")
     parser.add_argument("--jdbc-user-env", default=None, help="environment variable holding the user")

@@ -24,7 +24,7 @@ def valid_price(col: str | Column = "price") -> Column:
     are removed; empty strings, ``n/a`` and thousands separators are not.
     """
     t = F.trim(_c(col))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"\A[0-9]+\z"), t.try_cast("bigint"))
 
 
 def split_list(col: str | Column, sep: str = ",", trim: bool = True) -> Column:
@@ -66,7 +66,7 @@ def year_of(date_text: str | Column) -> Column:
     """Year from ``YYYY-MM-DD`` text: the part before the first ``-`` when
     it is exactly four ASCII digits, else null."""
     head = F.substring_index(_c(date_text), "-", 1)
-    return F.when(head.rlike(r"^[0-9]{4}$"), head.cast("int"))
+    return F.when(head.rlike(r"\A[0-9]{4}\z"), head.cast("int"))
 
 
 def year_text(date_text: str | Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import LETTERS, SKILL_CHARS, clean_text
 from mercato.operators import aggregates as agg
 from mercato.operators import text as tx
-from mercato.operators.upsert import latest_per_key, merge_batch, read_current
+from mercato.operators.upsert import merge_batch, read_current
 from mercato.session import scratch_dir
 from mercato.sources.csv import read_csv, write_csv
 from mercato.sources.jdbc import write_jdbc
@@ -226,20 +226,16 @@ def version_order() -> list:
                                              if c not in ("job_link", "last_processed_time")]
 
 
-def upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None, batch_id: int | None = None) -> DataFrame:
     """Merge the scraped postings into a current table keyed by job link."""
     target = table_dir or scratch_dir(spark, "postings-current")
-    merge_batch(postings(spark, data_dir), target, batch_id=0)
+    merge_batch(postings(spark, data_dir), target, 0 if table_dir is None else batch_id)
     return read_current(spark, target, ["job_link"], version_order())
 
 
-def run_upsert_csv(spark: SparkSession, csv_path: str, table_dir: str, batch_id: int) -> DataFrame:
+def run_upsert_csv(spark: SparkSession, csv_path: str, table_dir: str, batch_id: int | None = None) -> DataFrame:
     """Merge one scraped CSV batch (multi-line quoted text) into the current
     table; re-running the same batch id changes nothing."""
     batch = read_csv(spark, csv_path, schema=POSTINGS, multi_line=True)
     merge_batch(batch, table_dir, batch_id)
     return read_current(spark, table_dir, ["job_link"], version_order())
-
-
-def current_postings(df: DataFrame) -> DataFrame:
-    return latest_per_key(df, ["job_link"], version_order())

@@ -217,11 +217,11 @@ def current_state(df: DataFrame) -> DataFrame:
     return latest_per_key(df, ["txn_id"], version_order())
 
 
-def upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None, batch_id: int | None = None) -> DataFrame:
     """Merge the delivered purchases into a keyed current-state table and
     return its current rows.  Re-merging the same batch changes nothing."""
     target = table_dir or scratch_dir(spark, "purchases-current")
-    merge_batch(purchases(spark, data_dir), target, batch_id=0)
+    merge_batch(purchases(spark, data_dir), target, 0 if table_dir is None else batch_id)
     return read_current(spark, target, ["txn_id"], version_order())
 
 

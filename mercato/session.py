@@ -54,7 +54,7 @@ def _checkpoint_base(spark: SparkSession) -> str:
         base = spark.sparkContext.getCheckpointDir()
     if base:
         return base.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         # A single-machine session has no shared store; its own disk is the
         # whole cluster, so a private temporary folder is a safe default.
         base = tempfile.mkdtemp(prefix="mercato-ckpt-")
@@ -66,14 +66,23 @@ def _checkpoint_base(spark: SparkSession) -> str:
     )
 
 
+def _located(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (HDFS, S3, local, ...)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _located(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    fs, hadoop_path = _located(spark, path)
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the cluster's shared checkpoint folder.
 

@@ -19,13 +19,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from mercato.operators.upsert import latest_per_key, merge_batch
-from mercato.session import scratch_dir
+from mercato.session import is_folder, scratch_dir
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (optionally only those matching
-    ``glob``), at most ``files_per_batch`` new files per micro-batch."""
+    """Stream the Parquet files of ``folder``, at most ``files_per_batch`` new files per micro-batch.
+
+    With ``glob``, only matching files are read; if that names a folder, its
+    files are the table and are read instead.
+    """
+    if glob and is_folder(spark, f"{folder}/{glob}"):
+        folder, glob = f"{folder}/{glob}", None
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
