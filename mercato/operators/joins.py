@@ -1,13 +1,13 @@
 """Operators that relate rows to a statistic of their own group.
 
-None of them materialises pairs: group statistics come from window sums over
-already-aggregated rows, or from a scalar subquery that Spark evaluates once
+None of them materialises pairs: group statistics are aggregated and joined
+back, or come from a scalar subquery that Spark evaluates once
 and inlines as a literal.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.operators.quantiles import exact_median
@@ -18,15 +18,15 @@ def member_totals_vs_mean(df: DataFrame, group: str, member: str, value: str) ->
     value per row, plus whether the member reaches that mean.
 
     The mean covers every row of the group, rows without a member included
-    (they form a null member here and never qualify).  One partially
-    aggregated shuffle on (group, member), then a window over the much
-    smaller per-member rows.
+    (they form a null member here and never qualify).  Means are aggregated
+    from the per-member rows and joined back, so the members of a large group
+    stay spread over many tasks.
     """
     per = df.groupBy(group, member).agg(F.sum(value).alias("member_total"),
                                         F.count(value).alias("_rows"))
-    w = Window.partitionBy(group)
-    mean = F.sum("member_total").over(w) / F.sum("_rows").over(w)
-    return (per.withColumn("mean", mean.cast("double"))
+    means = per.groupBy(F.col(group).alias("_group")).agg(
+        (F.sum("member_total") / F.sum("_rows")).cast("double").alias("mean"))
+    return (per.join(means, F.col(group).eqNullSafe(F.col("_group"))).drop("_group")
             .withColumn("is_member", F.col(member).isNotNull() & (F.col("member_total") >= F.col("mean")))
             .drop("_rows"))
 

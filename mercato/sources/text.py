@@ -2,8 +2,8 @@
 
 Key/value text is the hand-over format between job stages:
 ``k1,k2,...<TAB>v1,...`` with each side written as one CSV record, so a key
-that holds a comma or a quote is quoted and reads back unchanged; nulls are
-written as ``\\N``.  Value fields must not contain tabs.
+that holds a comma or a quote is quoted; tabs, line breaks and backslashes are
+written as marks.  All text reads back unchanged; nulls are written as ``\\N``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 # Text that stands for a null field (the usual convention of text tables).
 NULL_MARK = "\\N"
+# Marks in written text.  Backslashes are marked first and read back last.
+MARKS = {"\\": "\\s", "\t": "\\t", "\n": "\\n", "\r": "\\r"}
 # Reading options matching :func:`_field`: doubled quotes inside quoted
 # fields, NULL_MARK is null, a quoted empty field is "".
 _CSV_OPTS = {"quote": '"', "escape": '"', "nullValue": NULL_MARK, "emptyValue": "",
@@ -29,9 +31,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _field(col: str) -> Column:
     """One CSV field: null as NULL_MARK, quoted (inner quotes doubled) when
-    it is empty or holds a separator, quote, line break or edge blank."""
+    it is empty or holds a separator, quote or edge blank."""
     v = F.col(col).cast("string")
-    needs_quotes = (v == "") | v.rlike('[,"\\t\\r\\n]|^\\s|\\s$')
+    for char, mark in MARKS.items():
+        v = F.replace(v, F.lit(char), F.lit(mark))
+    needs_quotes = (v == "") | v.rlike('[,"]|^\\s|\\s$')
     quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(v.isNull(), F.lit(NULL_MARK)).when(needs_quotes, quoted).otherwise(v)
 
@@ -40,6 +44,17 @@ def _record(cols: Sequence[str]) -> Column:
     return F.concat_ws(",", *[_field(c) for c in cols])
 
 
+def _unmarked(side: str, schema: T.StructType) -> list[Column]:
+    """The fields of one side, with marks in text turned back."""
+    out = []
+    for f in schema.fields:
+        v = F.col(side)[f.name]
+        for char, mark in reversed(MARKS.items()) if isinstance(f.dataType, T.StringType) else ():
+            v = F.replace(v, F.lit(mark), F.lit(char))
+        out.append(v.alias(f.name))
+    return out
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -65,7 +80,6 @@ def read_key_values(spark: SparkSession, path: str, key_schema: T.StructType,
                     value_schema: T.StructType) -> DataFrame:
     """Read key/value text back into typed columns."""
     lines = spark.read.text(path)
-    # The value side holds no tab, so the last tab separates the two sides.
     key_part = F.regexp_extract(F.col("value"), r"^(.*)\t([^\t]*)$", 1)
     value_part = F.regexp_extract(F.col("value"), r"^(.*)\t([^\t]*)$", 2)
     key_ddl = _ddl(key_schema)
@@ -74,7 +88,7 @@ def read_key_values(spark: SparkSession, path: str, key_schema: T.StructType,
         F.from_csv(key_part, key_ddl, _CSV_OPTS).alias("k"),
         F.from_csv(value_part, value_ddl, _CSV_OPTS).alias("v"),
     )
-    return parsed.select("k.*", "v.*")
+    return parsed.select(*_unmarked("k", key_schema), *_unmarked("v", value_schema))
 
 
 def write_tuples(df: DataFrame, key: str, value: str, path: str) -> None:
