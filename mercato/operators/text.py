@@ -1,39 +1,26 @@
-"""Text operators: tokens, stop words, lemmas, dictionary tagging.
-
-Per-row work stays inside the row: tokens are arrays, and dictionaries are
-turned into expressions (array filters, map look-ups, hash-set overlaps,
-and a guarded regular expression for phrases), so tagging needs no shuffle
-at all.  Dictionaries are
-small side tables; they are read to the driver only after their size has
-been checked against :data:`MAX_DICTIONARY`.  A larger word list takes the
-join route of :func:`remove_and_replace_by_join`, which shuffles tokens
-instead of shipping the list to every task.
+"""Text operators: word counts, stop words, lemmas, keyword tagging.
+
+Word lists and keyword dictionaries are tables of any size.  They are joined
+to the distinct words of each text (:func:`look_up`), so Spark broadcasts a
+small one and shuffles a large one; what a text has in common with the table
+comes back to its row as one short array, and the rest is done in the row.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest word list or keyword dictionary that is inlined into expressions.
-MAX_DICTIONARY = 20_000
+# Characters that make up words: letters of any script, their marks, digits, underscore.
+WORD = r"\p{L}\p{M}\p{Nd}_"
 
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def small_table(df: DataFrame, what: str) -> list:
-    """Collect a side table after checking it is small enough to inline."""
-    rows = df.limit(MAX_DICTIONARY + 1).collect()
-    if len(rows) > MAX_DICTIONARY:
-        raise ValueError(f"{what} has more than {MAX_DICTIONARY} rows; use the join-based operator")
-    return rows
-
-
 # --- word count ----------------------------------------------------------------
 
 def word_count(df: DataFrame, text: str | Column, keep: str = "A-Za-z0-9", name: str = "word",
@@ -51,6 +38,23 @@ def word_count(df: DataFrame, text: str | Column, keep: str = "A-Za-z0-9", name:
     return words.groupBy(name).agg(F.count(F.lit(1)).alias(count_name))
 
 
+# --- look-ups ------------------------------------------------------------------
+
+def look_up(df: DataFrame, words: Column, table: DataFrame, gathered: Column, name: str) -> DataFrame:
+    """Add ``name``: the aggregate ``gathered`` over the rows of ``table`` whose ``word`` is among ``words``.
+
+    It is null when there is none.  Only words travel to the table, never texts: rows are told apart by a digest of their
+    words, and rows with equal words share one result.
+    """
+    own = F.array_distinct(words)
+    # Neither key nor explode_outer can drop rows, so Spark adds no filters that clean each text again.
+    keyed = df.withColumn("_key", F.coalesce(F.md5(F.array_join(own, " ")), F.lit("")))
+    texts = keyed.select("_key", own.alias("_words")).distinct()
+    found = (texts.select("_key", F.explode_outer("_words").alias("word")).join(table, "word")
+             .groupBy("_key").agg(gathered.alias(name)))
+    return keyed.join(found.hint("merge"), "_key", "left").drop("_key")
+
+
 # --- stop words and lemmas --------------------------------------------------------
 
 def tokens(text: str | Column) -> Column:
@@ -60,234 +64,90 @@ def tokens(text: str | Column) -> Column:
         .otherwise(F.split(t, " ", -1))
 
 
-def sql_string(value: str) -> str:
-    """A Spark SQL string literal holding ``value`` exactly."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def remove_and_replace(df: DataFrame, text: str, stop_words: DataFrame, lemmas: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: the tokens of ``text`` without stop words, each replaced by its lemma if it has one.
 
+    Order and repeats stay; tokens are joined by single spaces; null text gives null.
+    A stop word goes even if it has a lemma, and of several lemmas the smallest counts.
+    """
+    forms = stop_words.select("word", F.array().cast("array<string>").alias("becomes")).unionByName(
+        lemmas.select(F.col("form").alias("word"), F.array("lemma").alias("becomes")))
+    found = look_up(df, tokens(text), forms.groupBy("word").agg(F.min("becomes").alias("becomes")),
+                    F.map_from_entries(F.collect_set(F.struct("word", "becomes"))), "_forms")
+    kept = F.transform(tokens(text), lambda t: F.coalesce(F.try_element_at("_forms", t), F.array(t)))
+    return found.withColumn(name, F.array_join(F.flatten(kept), " ")).drop("_forms")
 
-def sql_array(values: Sequence[str]) -> str:
-    return "array(" + ", ".join(sql_string(v) for v in values) + ")"
 
+# --- keyword tagging ---------------------------------------------------------------
 
-def remove_and_replace(toks: Column, stop_words: Sequence[str], lemmas: dict[str, str]) -> Column:
-    """Drop stop words (keeping order and repeats), then map each remaining
-    token to its lemma; unknown tokens stay.
+def word_runs(text: str | Column) -> Column:
+    """Longest runs of word characters in the lower-cased text; null text has none."""
+    return F.split(F.lower(F.coalesce(_c(text), F.lit(""))), f"[^{WORD}]+", -1)
 
-    The word lists become one literal array and one literal map inside a
-    single SQL expression, so building the plan costs one call whatever
-    their length.
-    """
-    out = toks
-    if stop_words:
-        stops = sql_array(sorted(set(stop_words)))
-        out = F.filter(out, lambda t: ~F.array_contains(F.expr(stops), t))
-    if lemmas:
-        pairs = ", ".join(f"{sql_string(k)}, {sql_string(lemmas[k])}" for k in sorted(lemmas))
-        forms = F.expr(f"map({pairs})")
-        out = F.transform(out, lambda t: F.coalesce(F.try_element_at(forms, t), t))
-    return out
-
-
-def remove_and_replace_by_join(df: DataFrame, key: str, toks: str, stop_words: DataFrame,
-                               lemmas: DataFrame, name: str) -> DataFrame:
-    """Join-based form of :func:`remove_and_replace` for word lists too large
-    to inline: tokens are exploded with their positions, anti-joined with
-    the stop words, left-joined with the lemma table and regrouped in order.
-    ``key`` must identify rows uniquely."""
-    exploded = df.select(key, F.posexplode(toks).alias("pos", "tok"))
-    kept = exploded.join(stop_words.select(F.col("word").alias("tok")), "tok", "left_anti")
-    mapped = kept.join(lemmas.select(F.col("form").alias("tok"), "lemma"), "tok", "left") \
-        .select(key, "pos", F.coalesce("lemma", "tok").alias("tok"))
-    regrouped = mapped.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("pos", "tok"))).alias("_t"))
-    return df.join(regrouped.select(key, F.col("_t.tok").alias(name)), key, "left").withColumn(
-        name, F.when(F.col(toks).isNull(), F.lit(None)).otherwise(
-            F.coalesce(F.col(name), F.array().cast("array<string>"))))
-
-
-def top_terms(df: DataFrame, field: str, toks: str | Column, k: int) -> DataFrame:
-    """The ``k`` most frequent tokens of a field (ties: smallest token)."""
-    counts = (df.select(F.explode(_c(toks)).alias("term")).where(F.col("term") != "")
-              .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
-    # Sort-and-limit plans as a top-k: each partition keeps its own k best
-    # and only those meet in the final merge.
-    return counts.orderBy(F.desc("n"), F.asc("term")).limit(k) \
-        .select(F.lit(field).alias("field"), "term", "n")
-
-
-# --- dictionary tagging ------------------------------------------------------------
-
-def keyword_pattern(keyword: str) -> str:
-    """Regular expression for a whole-word occurrence of ``keyword``.
-
-    The keyword must not be preceded by a word character when it starts with
-    one, nor followed by one when it ends with one, so ``c++`` matches in
-    ``c++ dev`` and ``java`` does not match inside ``javascript``.
-    """
-    body = re.escape(keyword)
-    before = r"(?<![A-Za-z0-9_])" if re.match(r"[A-Za-z0-9_]", keyword[:1]) else ""
-    after = r"(?![A-Za-z0-9_])" if re.match(r"[A-Za-z0-9_]", keyword[-1:]) else ""
-    return before + body + after
 
+def keyword_index(keyword_lists: DataFrame) -> DataFrame:
+    """Keywords by the ``word`` that a text must have for them to occur.
 
-def _labels(dictionary_rows: Sequence) -> list[tuple[str, int, list[str]]]:
-    """(label, priority, keywords) in priority order."""
-    by_label: dict[str, tuple[int, set[str]]] = {}
-    for r in dictionary_rows:
-        prio, kws = by_label.get(r["label"], (r["priority"], set()))
-        kws.add(r["keyword"])
-        by_label[r["label"]] = (min(prio, r["priority"]), kws)
-    return sorted(((lab, p, sorted(k)) for lab, (p, k) in by_label.items()), key=lambda x: (x[1], x[0]))
+    That is the keyword's longest word, or ``''`` if it has symbols alone.  Other
+    than single words, keywords have a ``pattern``: no word character may stand
+    before one that starts with a word character, nor after one that ends with
+    one, so ``c++`` occurs in ``c++ dev`` and ``java`` not in ``javascript``.
+    """
+    keyword = F.lower("keyword")
+    longest = F.array_max(F.transform(word_runs("keyword"), lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))
+    exact = F.concat(F.lit(r"\Q"), F.replace(keyword, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    pattern = F.concat(F.when(keyword.rlike(rf"\A[{WORD}]"), rf"(?<![{WORD}])").otherwise(""), exact,
+                       F.when(keyword.rlike(rf"[{WORD}]\z"), rf"(?![{WORD}])").otherwise(""))
+    return keyword_lists.select("dictionary", "label", "priority", keyword.alias("keyword"), longest["word"].alias("word")) \
+        .withColumn("pattern", F.when(F.col("keyword") != F.col("word"), pattern)).distinct()
 
 
-_WORD_RUN = re.compile(r"[a-z0-9_]+")
+def with_keywords(df: DataFrame, searches: dict[str, Sequence[str]], keyword_lists: DataFrame,
+                  name: str = "keywords") -> DataFrame:
+    """Add the array ``name`` of all keywords that occur, in any case, as whole words or phrases.
 
+    ``searches`` says which dictionaries are looked for in which text column.
+    Elements have ``dictionary``, ``label``, ``priority`` and ``keyword`` (lower case).
+    """
+    texts = list(enumerate(searches))
+    # Words carry the number of their text, so that a dictionary meets only its own.
+    number = F.coalesce(*[F.when(F.col("dictionary").isin(list(searches[text])), F.lit(f"{i} ")) for i, text in texts])
+    index = keyword_index(keyword_lists.where(number.isNotNull())).withColumn("word", F.concat(number, "word"))
+    words = F.flatten(F.array(*[F.transform(F.array_union(F.array(F.lit("")), word_runs(text)),
+                                            lambda w: F.concat(F.lit(f"{i} "), w)) for i, text in texts]))
+    found = look_up(df, words, index, F.collect_set(F.struct("dictionary", "label", "priority", "keyword", "pattern")), name)
 
-def word_runs(text: str | Column) -> Column:
-    """Maximal runs of ASCII word characters of the lower-cased text.
+    def occurs(k: Column) -> Column:
+        phrase = F.lit(False)
+        for text, dictionaries in searches.items():
+            here = F.contains(F.lower(text), k["keyword"]) & F.regexp_like(F.lower(text), k["pattern"])
+            phrase = F.when(k["dictionary"].isin(list(dictionaries)), here).otherwise(phrase)
+        return k["pattern"].isNull() | F.coalesce(phrase, F.lit(False))
 
-    A keyword made of word characters alone hits exactly when it equals one
-    of these runs, so such keywords are matched by a hash-set overlap
-    instead of a regular expression.
-    """
-    return F.split(F.lower(_c(text)), "[^a-z0-9_]+", -1)
+    return found.withColumn(name, F.coalesce(F.filter(name, occurs), F.array()))
 
 
-def _split_keywords(keywords: Sequence[str]) -> tuple[list[str], list[str]]:
-    single = sorted({k.lower() for k in keywords if _WORD_RUN.fullmatch(k.lower())})
-    other = sorted({k for k in keywords if not _WORD_RUN.fullmatch(k.lower())})
-    return single, other
+def labels_of(dictionary: str, keywords: str = "keywords") -> Column:
+    """Sorted distinct labels of the dictionary's keywords in a :func:`with_keywords` column."""
+    own = F.filter(keywords, lambda k: k["dictionary"] == dictionary)
+    return F.array_sort(F.array_distinct(own["label"]))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy per-row text work.
+def best_label(dictionary: str, keywords: str = "keywords", default: str = "other") -> Column:
+    """The label with most keywords in a :func:`with_keywords` column.
 
-    Large inputs already arrive in many splits and pass through untouched;
-    an input with fewer partitions than the cluster has cores (one big
-    Parquet row group, say) is redistributed round-robin so every core
-    takes a share of the tagging.
+    Ties go to the smallest priority, then to the smallest label; without keywords it is ``default``.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def _pieces(keyword: str) -> list[str]:
-    """Maximal word runs inside a keyword.  Wherever the keyword hits, each
-    of them is also a maximal word run of the text, so their presence is a
-    necessary condition that costs a look-up instead of a scan."""
-    return sorted(set(_WORD_RUN.findall(keyword.lower())))
-
-
-def _other_hit_sql(text: str, keyword: str, present: str | None = None) -> str:
-    # Phrases and keywords with symbols: all their word runs must be present
-    # (hash look-ups), then a substring test, and only then the exact
-    # whole-word regular expression.  ``text`` is already lower-cased.
-    pattern = sql_string(f"(?i){keyword_pattern(keyword)}")
-    test = f"contains({text}, {sql_string(keyword.lower())}) AND {text} RLIKE {pattern}"
-    pieces = _pieces(keyword)
-    if present is not None and pieces:
-        test = f"size(array_intersect({present}, {sql_array(pieces)})) = {len(pieces)} AND {test}"
-    return f"coalesce({test}, false)"
-
-
-def _present_sql(runs: str, dictionary_rows: Sequence) -> str:
-    """The dictionary's single-word keywords that occur among the runs: one
-    hash-based intersection per row and dictionary."""
-    single, other = _split_keywords([r["keyword"] for r in dictionary_rows])
-    vocabulary = sorted(set(single) | {p for k in other for p in _pieces(k)})
-    return f"array_intersect({runs}, {sql_array(vocabulary)})" if vocabulary else "array()"
-
-
-def _label_hit_sql(text: str, present: str, keywords: Sequence[str]) -> str:
-    single, other = _split_keywords(keywords)
-    parts = [f"coalesce(arrays_overlap({present}, {sql_array(single)}), false)"] if single else []
-    parts += [_other_hit_sql(text, k, present) for k in other]
-    return " OR ".join(parts) if parts else "false"
-
-
-def _label_score_sql(text: str, present: str, keywords: Sequence[str]) -> str:
-    single, other = _split_keywords(keywords)
-    parts = [f"size(array_intersect({present}, {sql_array(single)}))"] if single else []
-    parts += [f"CAST({_other_hit_sql(text, k, present)} AS INT)" for k in other]
-    return " + ".join(parts) if parts else "0"
-
-
-def _ref(col: str) -> str:
-    return f"`{col}`"
-
-
-def present_keywords(runs: str, dictionary_rows: Sequence) -> Column:
-    """Column of the dictionary's words found among ``runs`` (a
-    :func:`word_runs` column): its single-word keywords and the word runs of
-    its other keywords.  Feed it to :func:`tag_labels` or :func:`best_label`."""
-    return F.expr(_present_sql(_ref(runs), dictionary_rows))
-
-
-def tag_labels(text: str, dictionary_rows: Sequence, present: str) -> Column:
-    """Sorted distinct labels with at least one whole-word keyword hit; an
-    empty list when none hit or the text is null.
-
-    ``text`` names a lower-cased text column and ``present`` the column of
-    :func:`present_keywords` for it."""
-    labels = _labels(dictionary_rows)
-    if not labels:
-        return F.array().cast("array<string>")
-    flags = ", ".join(f"CASE WHEN {_label_hit_sql(_ref(text), _ref(present), kws)} THEN {sql_string(lab)} END"
-                      for lab, _, kws in labels)
-    return F.expr(f"sort_array(array_distinct(array_compact(array({flags}))))")
-
-
-def best_label(text: str, dictionary_rows: Sequence, present: str, default: str = "other") -> Column:
-    """The label with the most distinct keyword hits; ties go to the label
-    listed first (smallest priority); no hit or null text gives ``default``.
-    ``text`` and ``present`` name columns as in :func:`tag_labels`."""
-    labels = _labels(dictionary_rows)
-    if not labels:
-        return F.lit(default)
-    scored = [f"named_struct('score', {_label_score_sql(_ref(text), _ref(present), kws)}, 'p', {-prio}, "
-              f"'label', {sql_string(lab)})" for lab, prio, kws in labels]
-    best = f"greatest({', '.join(scored)})" if len(scored) > 1 else scored[0]
-    return F.expr(f"CASE WHEN {_ref(text)} IS NOT NULL AND {best}.score > 0 THEN {best}.label "
-                  f"ELSE {sql_string(default)} END")
-
-
-def with_labels(df: DataFrame, text: str, outputs: dict[str, tuple[Sequence, str]]) -> DataFrame:
-    """Add label columns for one text column.
-
-    ``outputs`` maps an output column to ``(dictionary rows, kind)`` with
-    kind ``"tags"`` (every label hit) or ``"best"`` (the single best label).
-    The text is lower-cased and split into word runs once; each dictionary
-    intersects the runs once."""
-    lc, runs = f"_{text}_lc", f"_{text}_runs"
-    df = df.withColumn(lc, F.lower(F.col(text))).withColumn(runs, word_runs(lc))
-    present = {name: f"_{name}_present" for name in outputs}
-    df = df.withColumns({present[n]: present_keywords(runs, rows) for n, (rows, _) in outputs.items()})
-    cols = {}
-    for name, (rows, kind) in outputs.items():
-        if kind == "best":
-            cols[name] = best_label(lc, rows, present[name])
-        else:
-            cols[name] = tag_labels(lc, rows, present[name])
-    return df.withColumns(cols).drop(lc, runs, *present.values())
+    own = F.filter(keywords, lambda k: k["dictionary"] == dictionary)
+
+    def rank(label: Column) -> Column:
+        hits = F.filter(own, lambda k: k["label"] == label)
+        return F.struct((-F.size(hits)).alias("n"), F.array_min(hits["priority"]).alias("priority"), label.alias("label"))
+
+    return F.coalesce(F.array_min(F.transform(F.array_distinct(own["label"]), rank))["label"], F.lit(default))
 
 
 def first_present(labels: str | Column, order: Sequence[str]) -> Column:
     """First label of ``order`` found in the list column; null when none."""
     col = _c(labels)
     return F.coalesce(*[F.when(F.array_contains(col, o), F.lit(o)) for o in order])
-
-
-def read_dictionaries(keyword_lists: DataFrame) -> dict[str, list]:
-    """All dictionaries of a keyword table, read in one size-checked pass."""
-    rows = small_table(keyword_lists.select("dictionary", "label", "priority", "keyword").distinct(),
-                       "keyword dictionary")
-    out: dict[str, list] = {}
-    for r in rows:
-        out.setdefault(r["dictionary"], []).append(r)
-    return out
-
-
-def read_dictionary(spark: SparkSession, keyword_lists: DataFrame, dictionary: str) -> list:
-    return small_table(keyword_lists.where(F.col("dictionary") == dictionary)
-                       .select("label", "priority", "keyword").distinct(), f"dictionary {dictionary}")

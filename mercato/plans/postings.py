@@ -70,25 +70,15 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
         "job_link", "title_clean", "summary_clean", "skills_clean")
 
 
-def word_lists(spark: SparkSession, data_dir: str) -> tuple[list[str], dict[str, str]]:
-    """Stop words and the lemma of each word form (size-checked side tables)."""
-    stops = [r["word"] for r in tx.small_table(read_table(spark, data_dir, "stop_words"), "stop_words")]
-    lemmas = {r["form"]: r["lemma"] for r in tx.small_table(read_table(spark, data_dir, "lemma_forms"),
-                                                              "lemma_forms")}
-    return stops, lemmas
-
-
-def with_summary_tokens(df: DataFrame, stops: list[str], lemmas: dict[str, str]) -> DataFrame:
+def with_summary_tokens(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame:
     """Add ``summary_tokens``: the cleaned summary without stop words and with
     lemmas, joined by single spaces ('' when nothing remains)."""
-    toks = tx.remove_and_replace(tx.tokens("summary_clean"), stops, lemmas)
-    return df.withColumn("summary_tokens", F.array_join(toks, " "))
+    return tx.remove_and_replace(df, "summary_clean", read_table(spark, data_dir, "stop_words"),
+                                 read_table(spark, data_dir, "lemma_forms"), "summary_tokens")
 
 
 def summary_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    stops, lemmas = word_lists(spark, data_dir)
-    df = with_summary_tokens(clean_columns(tx.spread(postings(spark, data_dir))), stops, lemmas)
-    return df.select("job_link", "summary_tokens")
+    return with_summary_tokens(spark, data_dir, clean_columns(postings(spark, data_dir))).select("job_link", "summary_tokens")
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +89,7 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     a literal bound is planned as a partial top-k before the shuffle, so only
     a few rows per field and task move.
     """
-    stops, lemmas = word_lists(spark, data_dir)
-    df = with_summary_tokens(clean_columns(tx.spread(drop_incomplete(postings(spark, data_dir)))), stops, lemmas)
+    df = with_summary_tokens(spark, data_dir, clean_columns(drop_incomplete(postings(spark, data_dir))))
     fields = {"title": "title_clean", "summary": "summary_tokens", "skills": "skills_clean"}
     def labelled(field: str):
         return lambda t: F.struct(F.lit(field).alias("field"), t.alias("term"))
@@ -120,39 +109,36 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- dictionaries ------------------------------------------------------------------
 
-def dictionaries(spark: SparkSession, data_dir: str) -> dict[str, list]:
-    found = tx.read_dictionaries(read_table(spark, data_dir, "keyword_lists"))
-    return {n: found.get(n, []) for n in ["job_name"] + TAG_DICTIONARIES}
-
-
 def combined_text() -> F.Column:
     """Summary tokens and cleaned skills, nulls as empty, trimmed."""
     return F.trim(F.concat(F.coalesce("summary_tokens", F.lit("")), F.lit(" "),
                            F.coalesce("skills_clean", F.lit(""))))
 
 
-def with_tags(df: DataFrame, dicts: dict[str, list]) -> DataFrame:
-    """Add ``job_name`` and one sorted label list per tag dictionary."""
-    df = tx.with_labels(df, "title_clean", {"job_name": (dicts["job_name"], "best")})
-    df = tx.with_labels(df, "summary_tokens", {f"tags_{n}": (dicts[n], "tags") for n in SUMMARY_DICTIONARIES})
-    df = df.withColumn("_combined", combined_text())
-    df = tx.with_labels(df, "_combined", {f"tags_{n}": (dicts[n], "tags") for n in COMBINED_DICTIONARIES})
-    return df.drop("_combined")
-
-
 def tagged(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
-    stops, lemmas = word_lists(spark, data_dir)
-    dicts = dictionaries(spark, data_dir)
+    """Postings with ``job_name`` and one sorted label list per tag dictionary."""
     base = source if source is not None else postings(spark, data_dir)
-    return with_tags(with_summary_tokens(clean_columns(tx.spread(base)), stops, lemmas), dicts)
+    df = with_summary_tokens(spark, data_dir, clean_columns(base)).withColumn("_combined", combined_text())
+    # Keywords are looked up by text and joined back: written once, the tokens aren't worked out for both sides.
+    path = scratch_dir(spark, "postings-tokens")
+    df.write.parquet(path)
+    df = spark.read.schema(df.schema).parquet(path)
+    df = tx.with_keywords(df, {"title_clean": ["job_name"], "summary_tokens": SUMMARY_DICTIONARIES,
+                               "_combined": COMBINED_DICTIONARIES}, read_table(spark, data_dir, "keyword_lists"))
+    return df.withColumns({"job_name": tx.best_label("job_name")} | {f"tags_{n}": tx.labels_of(n) for n in TAG_DICTIONARIES}) \
+        .drop("_combined", "keywords")
+
+
+def with_job_name(df: DataFrame, keyword_lists: DataFrame) -> DataFrame:
+    """Add ``job_name``: the label with most distinct keywords in ``title_clean``."""
+    return tx.with_keywords(df, {"title_clean": ["job_name"]}, keyword_lists) \
+        .withColumn("job_name", tx.best_label("job_name")).drop("keywords")
 
 
 def job_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """One job name per posting: the title label with most distinct keyword hits."""
-    dictionary = dictionaries(spark, data_dir)["job_name"]
-    df = tx.with_labels(clean_columns(tx.spread(postings(spark, data_dir))), "title_clean",
-                        {"job_name": (dictionary, "best")})
-    return df.select("job_link", "job_name")
+    titles = clean_columns(postings(spark, data_dir)).select("job_link", "title_clean")
+    return with_job_name(titles, read_table(spark, data_dir, "keyword_lists")).select("job_link", "job_name")
 
 
 def _long_tags(df: DataFrame, keep: list[str]) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from mercato.functions.columns import LETTERS, clean_text, valid_price
 from mercato.operators import aggregates as agg
-from mercato.operators.text import read_dictionary, with_labels, word_count
+from mercato.operators.text import word_count
+from mercato.plans.postings import with_job_name
 from mercato.plans.purchases import validate
 from mercato.sources.tables import POSTINGS, PURCHASES, TEXT_LINES, read_table
 from mercato.streaming.common import (latest_batch_rows, locations, read_stream, resolve, run_to_end,
@@ -178,7 +179,6 @@ def postings_job_name_counts(spark: SparkSession, data_dir: str, work_dir: str |
     """Distinct posting links per job name, each link named from its
     earliest processed row (ties: smallest title, nulls last)."""
     checkpoint, table = locations(spark, "postings-job-names", work_dir)
-    dictionary = read_dictionary(spark, read_table(spark, dictionary_dir or data_dir, "keyword_lists"), "job_name")
     stream = read_stream(spark, data_dir, POSTINGS, glob, files_per_batch).select(
         "job_link", "last_processed_time", "job_title")
     order = [F.col("last_processed_time"), F.col("job_title").isNull(), F.col("job_title")]
@@ -192,5 +192,5 @@ def postings_job_name_counts(spark: SparkSession, data_dir: str, work_dir: str |
     run_to_end(stream, handle, checkpoint)
     firsts = resolve(spark, f"{table}/firsts", ["job_link"], order, smallest=True)
     titles = firsts.select(clean_text("job_title", LETTERS).alias("title_clean"))
-    named = with_labels(titles, "title_clean", {"job_name": (dictionary, "best")}).select("job_name")
+    named = with_job_name(titles, read_table(spark, dictionary_dir or data_dir, "keyword_lists")).select("job_name")
     return _refresh(spark, agg.count_by(named, ["job_name"]), f"{table}/results")

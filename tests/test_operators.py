@@ -68,14 +68,16 @@ def test_tagging_matches_python_regex(spark):
     # Made-up dictionary and texts, with symbols, phrases and near misses.
     dictionary = [("C++", 1, "c++"), ("C#", 2, "c#"), ("C", 3, "c"), ("Java", 4, "java"),
                   ("ML", 5, "machine learning"), ("CI", 6, "ci/cd"), ("Go", 7, "go"), ("Java", 4, "jvm")]
-    rows = [{"label": l, "priority": p, "keyword": k} for l, p, k in dictionary]
+    rows = spark.createDataFrame([("skills", *d) for d in dictionary], "dictionary string, label string, priority int, keyword string")
     random.seed(3)
     words = ["c++", "c#", "c", "java", "javascript", "machine", "learning", "ci", "cd", "go", "golang",
              "jvm", "x", "c+", "+c", "#c"]
     texts = [" ".join(random.choice(words) for _ in range(random.randint(0, 8))) for _ in range(200)]
     texts += [None, "", "machine  learning", "machine learning", "ci/cd", "c++dev", "dev c++"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
-    out = tx.with_labels(df, "text", {"tags": (rows, "tags"), "best": (rows, "best")}).collect()
+    out = tx.with_keywords(df, {"text": ["skills"]}, rows).withColumns(
+        {"tags": tx.labels_of("skills"), "best": tx.best_label("skills")}).collect()
+    assert len(out) == len(texts)
     for r in out:
         assert r["tags"] == _python_tags(r["text"], dictionary), r["text"]
         hits = {}
@@ -86,6 +88,28 @@ def test_tagging_matches_python_regex(spark):
         assert r["best"] == want, r["text"]
 
 
+def test_keywords_respect_letters_of_other_scripts_and_odd_symbols(spark):
+    # Made-up keywords, one of symbols alone and one with the end mark of quoted patterns.
+    rows = spark.createDataFrame([("d", k, 1, k) for k in ("ol", "++", r"a\Eb", "Ünal")],
+                                 "dictionary string, label string, priority int, keyword string")
+    df = spark.createDataFrame([("español ++",), ("ol, ünal",), (r"x a\Eb",), (None,)], "text string")
+    got = tx.with_keywords(df, {"text": ["d"]}, rows).select("text", tx.labels_of("d")).collect()
+    assert dict(map(tuple, got)) == {"español ++": ["++"], "ol, ünal": ["ol", "Ünal"], r"x a\Eb": [r"a\Eb"], None: []}
+
+
+def test_word_lists_and_dictionaries_of_any_size(spark):
+    many = spark.range(50_000)
+    lemmas = many.selectExpr("concat('form', id) AS form", "concat('lemma', id) AS lemma")
+    stops = many.selectExpr("concat('stop', id) AS word")
+    keywords = many.selectExpr("'d' AS dictionary", "concat('label', id) AS label", "1 AS priority", "concat('lemma', id) AS keyword")
+    df = spark.createDataFrame([("form7 stop9 form49999 other form7",), ("stop1",), ("",), (None,)], "text string")
+    out = tx.remove_and_replace(df, "text", stops, lemmas, "tokens")
+    out = tx.with_keywords(out, {"tokens": ["d"]}, keywords).select("text", "tokens", tx.labels_of("d")).collect()
+    assert sorted(map(tuple, out), key=str) == sorted([
+        ("form7 stop9 form49999 other form7", "lemma7 lemma49999 other lemma7", ["label49999", "label7"]),
+        ("stop1", "", []), ("", "", []), (None, None, [])], key=str)
+
+
 def test_word_count_can_drop_the_empty_word(spark):
     df = spark.createDataFrame([("a  b",), ("",)], "line string")
     assert {r["word"] for r in tx.word_count(df, "line", drop_empty=True).collect()} == {"a", "b"}

@@ -123,21 +123,14 @@ def test_read_delimited_drops_repeated_headers(spark, tmp_out):
     assert [tuple(r) for r in lenient] == [("Delta", None)]
 
 
-def test_join_form_of_stop_words_and_lemmas_matches_inline(spark):
-    from pyspark.sql import functions as F
+def test_stop_words_go_and_lemmas_replace(spark):
+    from mercato.operators.text import remove_and_replace
 
-    from mercato.operators.text import remove_and_replace, remove_and_replace_by_join, tokens
-
-    docs = spark.createDataFrame([(1, "the analysts like the data"), (2, ""), (3, None), (4, "a a data")],
-                                 "id int, t string")
+    docs = spark.createDataFrame([(1, "the analysts like the data"), (2, ""), (3, None), (4, "a a data")], "id int, t string")
     stops = spark.createDataFrame([("the",), ("a",)], "word string")
-    lemmas = spark.createDataFrame([("analysts", "analyst"), ("data", "datum")], "form string, lemma string")
-    base = docs.withColumn("toks", tokens("t"))
-    inline = base.select("id", remove_and_replace(F.col("toks"), ["the", "a"],
-                                                  {"analysts": "analyst", "data": "datum"}).alias("out"))
-    joined = remove_and_replace_by_join(base, "id", "toks", stops, lemmas, "out").select("id", "out")
-    assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
-    assert dict(map(tuple, inline.collect()))[1] == ["analyst", "like", "datum"]
+    lemmas = spark.createDataFrame([("analysts", "analyst"), ("data", "datum"), ("a", "an")], "form string, lemma string")
+    out = remove_and_replace(docs, "t", stops, lemmas, "out").select("id", "out")
+    assert dict(map(tuple, out.collect())) == {1: "analyst like datum", 2: "", 3: None, 4: "datum"}
 
 
 def test_merging_a_batch_twice_changes_nothing(spark, sf_dir, tmp_out):
@@ -170,3 +163,17 @@ def test_command_line_job_writes_its_output(sf_dir, tmp_out):
     assert json.loads(proc.stdout.strip().splitlines()[-1])["job"] == "purchase-count-by-city-payment"
     lines = [line for f in sorted(os.listdir(out)) if f.startswith("part-") for line in open(os.path.join(out, f))]
     assert lines and all("\t" in line for line in lines)
+
+
+def test_key_values_keep_all_characters(spark, tmp_out):
+    from pyspark.sql import types as T
+
+    from mercato.sources.text import read_key_values, write_key_values
+
+    # Made-up keys with everything that lines and fields are cut at.
+    keys = ["Gre\nece", "a\tb", "back\\slash", "\\n", "\\N", "\\s", ' "quoted", ', "", "cr\r\n", None]
+    rows = [(k, v, i) for i, (k, v) in enumerate(zip(keys, reversed(keys)))]
+    write_key_values(spark.createDataFrame(rows, "k string, v string, n int"), ["k"], ["v", "n"], f"{tmp_out}/kv")
+    got = read_key_values(spark, f"{tmp_out}/kv", T.StructType().add("k", "string"),
+                          T.StructType().add("v", "string").add("n", "integer"))
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[2]) == rows
