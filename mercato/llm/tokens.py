@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -13,8 +14,13 @@ import pyarrow as pa
 
 from mercato.llm.shared import Step
 
-#: A run of other characters with the space before it, or the white space between such runs.
-PIECES = re.compile(r" ?[^ \t\n\r]+|[ \t\n\r]+(?![^ \t\n\r])|[ \t\n\r]+")
+#: Letters that tokenizers lower-case one for one and never combine with a neighbour.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+#: A plain word, number or run of signs where it surely ends a token; else all up to white space; else white space.
+PIECES = re.compile(rf" ?[{LETTERS}]++(?=[\x00-\x7f]|\Z)| ?[0-9]++(?=[\x00-\x7f]|\Z)"
+                    r"| ?[!-&(-/:-@\[-`{-~][!-/:-@\[-`{-~]*+(?=[A-Za-z0-9 \t\n\r]|\Z)"
+                    r"| ?[^ \t\n\r]+|[ \t\n\r]+(?![^ \t\n\r])|[ \t\n\r]+")
+WORD = re.compile(f" ?[{LETTERS}]+")
 #: Rarer white space, which may join the runs above.
 RARE_SPACE = "\x0b\x0c\x1c-\x1f\x85\xa0  -     　"
 #: A single space between other characters: no token reaches across its left side.
@@ -45,14 +51,16 @@ def as_bytes(ids: list[int]) -> bytes:
 class Encoder:
     """Encodes texts with the tokenizers library, each distinct piece once while it is remembered.
 
-    White space always ends a token of the tokenizers used here, so a text's
-    ids are those of its pieces in a row.  Texts where that does not hold
-    (special tokens or rare white space) are encoded as a whole.
+    No token of the tokenizers used here reaches from one piece into the next, so
+    a text's ids are those of its pieces in a row.  Texts where that does not hold
+    (special tokens or rare white space) are encoded as a whole.  Plain words need
+    no splitting or normalising and go straight to the library's model.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
@@ -60,6 +68,14 @@ class Encoder:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([f"[{RARE_SPACE}]", *special]))
         self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.lowers = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
+        self.drops_space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[-1][0] == "a"
+        # The model knows a byte as a visible character: itself, or else the next one from 256 on.
+        signs = sorted(map(ord, ByteLevel.alphabet()))
+        others = iter(signs[bisect_left(signs, 256):])
+        visible = set(signs)
+        self.signs = {byte: byte if byte in visible else next(others) for byte in range(256)}
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
@@ -74,10 +90,24 @@ class Encoder:
             if len(known) > REMEMBERED:
                 known.clear()
                 new = list(set(pieces))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((p, as_bytes(e.ids)) for p, e in zip(new, found))
+            others = []
+            for piece in new:
+                if WORD.fullmatch(piece):
+                    known[piece] = self._word(piece)
+                else:
+                    others.append(piece)
+            found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            known.update((p, as_bytes(e.ids)) for p, e in zip(others, found))
         return b"".join(map(known.__getitem__, pieces))
 
+    def _word(self, word: str) -> bytes:
+        """Ids of a plain word, with or without a space before it."""
+        if self.drops_space:
+            word = word.lstrip(" ")
+        if self.lowers:
+            word = word.lower()
+        return as_bytes([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.signs))])
+
 
 @lru_cache(maxsize=1)
 def encoder_of(tokenizer_json: str) -> Encoder:
