@@ -8,6 +8,7 @@ view, using the SQL functions of :mod:`mercato.functions.sql`.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -232,3 +233,20 @@ def skill_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills grouped by quartile band, each band's skills in ascending order."""
     members = skill_quartile_members(spark, data_dir)
     return members.groupBy("skill_quartile").agg(F.sort_array(F.collect_list("skill")).alias("skills"))
+
+
+def skill_rules(spark: SparkSession, data_dir: str, min_support: float = 0.02, min_confidence: float = 0.3) -> DataFrame:
+    """Technical skills that are asked for together: jobs that want ``antecedent`` often want ``consequent`` too.
+
+    ``n`` jobs want all of them, at least ``min_support`` of all jobs; ``confidence`` is their
+    share of the jobs that want the antecedent, and ``lift`` compares it with the share of all jobs.
+    """
+    jobs = job_tags(spark, data_dir).select(
+        F.array_union(tag_list("programming_languages"), tag_list("technologies")).alias("skills"))
+    total = jobs.count()
+    # Shares right at a limit must not fall to rounding, so the search goes a little lower.
+    model = FPGrowth(itemsCol="skills", minSupport=min_support * (1 - 1e-9), minConfidence=min_confidence * (1 - 1e-9)).fit(jobs)
+    n = F.round(F.col("support") * total).cast("bigint")
+    return model.associationRules.where((n / F.lit(total) >= min_support) & (F.col("confidence") >= min_confidence)).select(
+        F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"), n.alias("n"),
+        "confidence", "lift")

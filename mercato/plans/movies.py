@@ -9,7 +9,7 @@ four ASCII digits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -212,3 +212,26 @@ def status_kmeans(spark: SparkSession, data_dir: str, max_updates: int = 20) ->
     """K-means per status from the given centres until assignments settle."""
     return km.kmeans(spark, movies(spark, data_dir), _centroids(spark, data_dir), "status",
                      FEATURES, max_updates)
+
+
+# --- best rated -------------------------------------------------------------------
+
+def top_rated(spark: SparkSession, data_dir: str, k: int = 250, share: float = 0.9) -> DataFrame:
+    """The ``k`` best movies by a rating that weighs votes, so that one voter's perfect score does not lead.
+
+    The fewer votes a movie has, the nearer its rating is drawn to the mean of all.
+    Movies need at least as many votes as ``share`` of all movies have at most.
+    Of a movie's rows the one with most votes counts.
+    """
+    best = F.max_by(F.struct("title", "vote_average", "vote_count"), F.struct("vote_count", "vote_average"))
+    rated = movies(spark, data_dir).where("vote_count > 0")
+    # Of equal votes and averages the smallest title stays.
+    rated = rated.groupBy("movie_id", "vote_count", "vote_average").agg(F.min("title").alias("title")) \
+        .groupBy("movie_id").agg(best.alias("m")).select("movie_id", "m.*")
+    mean = rated.select(F.avg("vote_average")).scalar()
+    least = exact_quantiles(rated, "vote_count", [share], names=["least"]).scalar()
+    votes, average = F.col("vote_count"), F.col("vote_average")
+    top = (rated.where(votes >= least).withColumn("weighted_rating", (votes * average + least * mean) / (votes + least))
+           .where(F.col("weighted_rating").isNotNull()).orderBy(F.desc("weighted_rating"), "movie_id").limit(k))
+    position = F.row_number().over(Window.orderBy(F.desc("weighted_rating"), "movie_id"))  # over k rows
+    return top.select(position.alias("position"), "movie_id", "title", "vote_average", "vote_count", "weighted_rating")

@@ -114,3 +114,14 @@ WITH c AS (SELECT DISTINCT status, centroid_id, runtime, popularity FROM status_
 SELECT status, cid AS centroid_id, avg(runtime) AS runtime, avg(popularity) AS popularity, count(*) AS n_points
 FROM a GROUP BY status, cid
 """
+
+TOP_RATED = """
+WITH rated AS (SELECT movie_id, title, vote_average, vote_count FROM movies WHERE vote_count > 0
+               QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY vote_count DESC, vote_average DESC NULLS LAST, title) = 1),
+     s AS (SELECT avg(vote_average) AS c, quantile_disc(vote_count, 0.9) AS m FROM rated),
+     w AS (SELECT rated.*, (vote_count * vote_average + m * c) / (vote_count + m) AS weighted_rating
+           FROM rated, s WHERE vote_count >= m)
+SELECT row_number() OVER (ORDER BY weighted_rating DESC, movie_id) AS position, movie_id, title, vote_average, vote_count,
+       weighted_rating
+FROM w WHERE weighted_rating IS NOT NULL ORDER BY position LIMIT 250
+"""

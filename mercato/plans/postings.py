@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import LETTERS, SKILL_CHARS, clean_text
 from mercato.operators import aggregates as agg
 from mercato.operators import text as tx
-from mercato.operators.upsert import merge_batch, read_current
+from mercato.operators.upsert import latest_per_key, merge_batch, read_current
 from mercato.session import scratch_dir
 from mercato.sources.csv import read_csv, write_csv
 from mercato.sources.jdbc import write_jdbc
@@ -115,16 +115,21 @@ def combined_text() -> F.Column:
                            F.coalesce("skills_clean", F.lit(""))))
 
 
-def tagged(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
-    """Postings with ``job_name`` and one sorted label list per tag dictionary."""
+def with_keyword_hits(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
+    """Postings with their cleaned text and the array ``keywords`` of all dictionary keywords in it."""
     base = source if source is not None else postings(spark, data_dir)
     df = with_summary_tokens(spark, data_dir, clean_columns(base)).withColumn("_combined", combined_text())
     # Keywords are looked up by text and joined back: written once, the tokens aren't worked out for both sides.
     path = scratch_dir(spark, "postings-tokens")
     df.write.parquet(path)
     df = spark.read.schema(df.schema).parquet(path)
-    df = tx.with_keywords(df, {"title_clean": ["job_name"], "summary_tokens": SUMMARY_DICTIONARIES,
-                               "_combined": COMBINED_DICTIONARIES}, read_table(spark, data_dir, "keyword_lists"))
+    return tx.with_keywords(df, {"title_clean": ["job_name"], "summary_tokens": SUMMARY_DICTIONARIES,
+                                 "_combined": COMBINED_DICTIONARIES}, read_table(spark, data_dir, "keyword_lists"))
+
+
+def tagged(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
+    """Postings with ``job_name`` and one sorted label list per tag dictionary."""
+    df = with_keyword_hits(spark, data_dir, source)
     return df.withColumns({"job_name": tx.best_label("job_name")} | {f"tags_{n}": tx.labels_of(n) for n in TAG_DICTIONARIES}) \
         .drop("_combined", "keywords")
 
@@ -164,6 +169,41 @@ def top_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("job_link", tx.first_present("tags_academic_degrees", DEGREE_ORDER).alias("academic_degree"))
 
 
+def keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many postings hold each keyword in their raw text (``n_raw``) and in the cleaned text (``n_clean``).
+
+    A keyword with raw hits and no clean ones is lost in cleaning, for instance to a stop
+    word, a lemma or a removed sign, and so never tags a posting.
+    """
+    def plain(text) -> F.Column:
+        return F.regexp_replace(F.lower(text), r"\p{IsWhite_Space}+", " ")
+
+    def text_of(column: str) -> F.Column:
+        return F.coalesce(column, F.lit(""))
+
+    lists = read_table(spark, data_dir, "keyword_lists").select("dictionary", "label", "priority", "keyword")
+    df = with_keyword_hits(spark, data_dir).select(
+        F.col("keywords").alias("clean"), plain(text_of("job_title")).alias("title"), plain(text_of("job_summary")).alias("summary"),
+        plain(F.concat(text_of("job_summary"), F.lit(" "), text_of("job_skills"))).alias("combined"))
+    df = tx.with_keywords(df, {"title": ["job_name"], "summary": SUMMARY_DICTIONARIES, "combined": COMBINED_DICTIONARIES},
+                          lists.withColumn("keyword", plain("keyword")), "raw")
+
+    def hits(column: str) -> F.Column:
+        return F.array_distinct(F.transform(column, lambda k: F.struct(F.lit(column).alias("text"), k["dictionary"].alias("dictionary"),
+                                                                       k["keyword"].alias("hit"))))
+
+    counts = df.select(F.explode(F.concat(hits("clean"), hits("raw"))).alias("h")).groupBy("h.text", "h.dictionary", "h.hit").count()
+
+    def counted(text: str, name: str) -> DataFrame:
+        return counts.where(F.col("text") == text).select("dictionary", F.col("hit").alias(f"_{text}"), F.col("count").alias(name))
+
+    return (lists.drop("priority").distinct().withColumns({"_raw": plain("keyword"), "_clean": F.lower("keyword")})
+            .join(counted("raw", "n_raw"), ["dictionary", "_raw"], "left")
+            .join(counted("clean", "n_clean"), ["dictionary", "_clean"], "left")
+            .select("dictionary", "label", "keyword", F.coalesce("n_raw", F.lit(0)).alias("n_raw"),
+                    F.coalesce("n_clean", F.lit(0)).alias("n_clean")))
+
+
 # --- whole enrichment ----------------------------------------------------------------
 
 def _joined(col: str) -> F.Column:
@@ -179,10 +219,13 @@ def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     ``-``-joined text (``No found`` when empty), locations with commas
     turned into ``-`` and quotes removed.
     """
-    base = drop_incomplete(postings(spark, data_dir))
-    df = tagged(spark, data_dir, base)
+    return tagged(spark, data_dir, drop_incomplete(postings(spark, data_dir))).select(*enriched_columns())
+
+
+def enriched_columns() -> list[F.Column]:
+    """The thirteen columns of the tagged jobs table, from :func:`tagged` postings."""
     degree = tx.first_present("tags_academic_degrees", DEGREE_ORDER)
-    return df.select(
+    return [
         F.translate("job_location", ',"', "-").alias("job_location"),
         "search_city", "search_country", "job_level", "job_type", "job_name",
         _joined("tags_languages").alias("languages"),
@@ -191,7 +234,20 @@ def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         _joined("tags_programming_languages").alias("programming_languages"),
         _joined("tags_technologies").alias("technologies"),
         F.coalesce(degree, F.lit(MISSING)).alias("academic_degrees"),
-        _joined("tags_knowledge").alias("knowledge"))
+        _joined("tags_knowledge").alias("knowledge")]
+
+
+def enrich_rows(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The tagged jobs table with one row per ``job_link``, written as CSV with a header and read back.
+
+    Only postings complete in every column count, and of a link's deliveries the latest.
+    ``csv_path`` must not exist yet; by default it is a new folder of the cluster's scratch space.
+    """
+    latest = latest_per_key(postings(spark, data_dir).dropna(how="any"), ["job_link"], version_order())
+    rows = tagged(spark, data_dir, latest).select("job_link", *enriched_columns())
+    path = csv_path or scratch_dir(spark, "postings-enriched")
+    write_csv(rows, path)
+    return read_csv(spark, path, schema=rows.schema)
 
 
 def run_enrich(spark: SparkSession, data_dir: str, csv_path: str, jdbc_url: str | None = None,

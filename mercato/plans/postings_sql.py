@@ -43,11 +43,13 @@ _KEYWORDS = f"""
      kw AS (SELECT DISTINCT dictionary, label, priority, keyword, '(?i)' || {_PATTERN} AS pat FROM keyword_lists),
 """
 
-JOB_NAME = _TOKENS.replace("WITH p AS", "WITH " + _KEYWORDS.strip().rstrip(",") + ", p AS", 1) + """,
-     h AS (SELECT pt.rid, kw.label, min(kw.priority) AS priority, count(DISTINCT kw.keyword) AS score
+_NAMES = """h AS (SELECT pt.rid, kw.label, min(kw.priority) AS priority, count(DISTINCT kw.keyword) AS score
            FROM pt JOIN kw ON kw.dictionary = 'job_name' AND regexp_matches(pt.title_clean, kw.pat)
            GROUP BY ALL),
-     b AS (SELECT rid, arg_min(label, (-score, priority)) AS job_name FROM h GROUP BY rid)
+     b AS (SELECT rid, arg_min(label, (-score, priority)) AS job_name FROM h GROUP BY rid)"""
+
+JOB_NAME = _TOKENS.replace("WITH p AS", "WITH " + _KEYWORDS.strip().rstrip(",") + ", p AS", 1) + f""",
+{_NAMES}
 SELECT pt.job_link, coalesce(b.job_name, 'other') AS job_name FROM pt LEFT JOIN b USING (rid)
 """
 
@@ -123,3 +125,44 @@ SELECT * EXCLUDE (rn) FROM (
     job_title DESC NULLS LAST, company DESC NULLS LAST, job_location DESC NULLS LAST, first_seen DESC NULLS LAST, search_city DESC NULLS LAST, search_country DESC NULLS LAST, search_position DESC NULLS LAST, job_level DESC NULLS LAST, job_type DESC NULLS LAST, job_summary DESC NULLS LAST, job_skills DESC NULLS LAST) AS rn
   FROM postings) WHERE rn = 1
 """
+
+_COMPLETE = UPSERT.replace("FROM postings)", "FROM postings WHERE COLUMNS(*) IS NOT NULL)")
+
+
+def _list(dictionary: str) -> str:
+    return f"""coalesce(nullif(max(array_to_string(labels, '-')) FILTER (dictionary = '{dictionary}'), ''), 'No found') AS {dictionary}"""
+
+
+ENRICH_ROWS = (_TAGS + f""",
+     {_NAMES},
+     lists AS (SELECT rid, {_list("languages")}, {_list("certifications")}, {_list("soft_skills")}, {_list("programming_languages")},
+                      {_list("technologies")}, {_list("knowledge")} FROM tags GROUP BY rid),
+     degrees AS (SELECT rid, min_by(degree, rank) AS degree FROM tags
+                 JOIN (VALUES ('PhD', 1), ('Masters', 2), ('Associate', 3), ('Bachelors', 4), ('Diploma', 5), ('Certificate', 6))
+                      o(degree, rank) ON list_contains(labels, degree)
+                 WHERE dictionary = 'academic_degrees' GROUP BY rid)
+SELECT job_link, replace(replace(job_location, ',', '-'), '"', '') AS job_location, search_city, search_country, job_level, job_type,
+       coalesce(job_name, 'other') AS job_name, languages, certifications, soft_skills, programming_languages, technologies,
+       coalesce(degree, 'No found') AS academic_degrees, knowledge
+FROM pt LEFT JOIN b USING (rid) LEFT JOIN lists USING (rid) LEFT JOIN degrees USING (rid)
+""").replace("FROM postings)", f"FROM ({_COMPLETE}))", 1)
+
+KEYWORD_COVERAGE = _TAGS + r""",
+     k AS (SELECT DISTINCT dictionary, label, keyword FROM keyword_lists),
+     raw AS (SELECT job_title AS title, coalesce(job_summary, '') AS summary, coalesce(job_skills, '') AS skills FROM postings),
+     texts AS (SELECT 'job_name' AS dictionary, title AS t FROM raw
+               UNION ALL SELECT d, summary FROM raw, (VALUES ('languages'), ('certifications'), ('soft_skills'), ('academic_degrees')) v(d)
+               UNION ALL SELECT d, summary || ' ' || skills FROM raw, (VALUES ('programming_languages'), ('technologies'), ('knowledge')) v(d)),
+     spaced AS (SELECT dictionary, regexp_replace(t, '\s+', ' ', 'g') AS t, count(*) AS n FROM texts GROUP BY ALL),
+     raw_hits AS (SELECT k.*, sum(n) AS n_raw FROM k JOIN spaced s ON s.dictionary = k.dictionary
+                  AND contains(lower(s.t), lower(k.keyword)) AND regexp_matches(s.t, '(?i)'
+                      || CASE WHEN regexp_matches(keyword, '^[\pL\pM\p{Nd}_]') THEN '(^|[^\pL\pM\p{Nd}_])' ELSE '' END
+                      || regexp_escape(keyword)
+                      || CASE WHEN regexp_matches(keyword, '[\pL\pM\p{Nd}_]$') THEN '([^\pL\pM\p{Nd}_]|$)' ELSE '' END) GROUP BY ALL),
+     clean AS (SELECT dictionary, t FROM txt UNION ALL SELECT 'job_name', title_clean FROM pt),
+     clean_hits AS (SELECT k.*, count(*) AS n_clean FROM k JOIN kw USING (dictionary, label, keyword)
+                    JOIN clean c ON c.dictionary = k.dictionary AND contains(c.t, lower(k.keyword)) AND regexp_matches(c.t, kw.pat)
+                    GROUP BY ALL)
+SELECT k.*, CAST(coalesce(n_raw, 0) AS BIGINT) AS n_raw, coalesce(n_clean, 0) AS n_clean
+FROM k LEFT JOIN raw_hits USING (dictionary, label, keyword) LEFT JOIN clean_hits USING (dictionary, label, keyword)
+"""

@@ -10,7 +10,7 @@ results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -225,6 +225,34 @@ def upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None, bat
     return read_current(spark, target, ["txn_id"], version_order())
 
 
+# --- monthly report -------------------------------------------------------------
+
+def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per country and month, beside the total known when the month closed.
+
+    ``n`` and ``total`` count the latest version of each transaction.  ``closing_total``
+    counts the version that was latest when the month ended, so the two differ by what
+    was corrected, moved or delivered afterwards.  Repeated deliveries change nothing.
+    """
+    loaded, month = F.trunc("loaded_at", "month"), F.trunc("transaction_date", "month")
+    # Months close at month ends, so only the last version loaded in each month can matter.
+    versions = latest_per_key(purchases(spark, data_dir).withColumn("_loaded", loaded), ["txn_id", "_loaded"], version_order())
+    following = F.lead("_loaded").over(Window.partitionBy("txn_id").orderBy("_loaded"))
+    versions = versions.withColumns({"month": month, "price": valid_price("price"), "_next": following}) \
+        .where(F.col("price").isNotNull() & F.col("country").isNotNull())
+    latest = F.col("_next").isNull()
+    at_close = F.coalesce((F.col("_loaded") <= F.col("month")) & (latest | (F.col("_next") > F.col("month"))), F.lit(False))
+    return versions.where(latest | at_close).groupBy("country", "month").agg(
+        F.count_if(latest).alias("n"),
+        F.coalesce(F.sum(F.when(latest, F.col("price"))), F.lit(0)).alias("total"),
+        F.coalesce(F.sum(F.when(at_close, F.col("price"))), F.lit(0)).alias("closing_total"))
+
+
+def run_monthly_report(spark: SparkSession, data_dir: str, output_path: str) -> None:
+    """Write the monthly report as Parquet to a new folder."""
+    monthly_report(spark, data_dir).write.parquet(output_path)
+
+
 # --- jobs that write text or CSV ---------------------------------------------
 
 def run_count_by_country(spark: SparkSession, data_dir: str, output_path: str) -> None:

@@ -94,10 +94,13 @@ SELECT txn_id, transaction_date, product, {_PRICE} AS price, payment_type, custo
 FROM purchases WHERE {_PRICE} IS NOT NULL AND country IS NOT NULL
 """
 
-UPSERT = """
+# Latest delivery first; the remaining columns make ties repeatable.
+_LATEST = ("loaded_at DESC, price DESC NULLS LAST, transaction_date DESC NULLS LAST, product DESC NULLS LAST, payment_type DESC NULLS LAST, customer_name DESC NULLS LAST, city DESC NULLS LAST, "
+           "state DESC NULLS LAST, country DESC NULLS LAST, account_created DESC NULLS LAST, last_login DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST")
+
+UPSERT = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY loaded_at DESC, price DESC NULLS LAST,
-    transaction_date DESC NULLS LAST, product DESC NULLS LAST, payment_type DESC NULLS LAST, customer_name DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST, country DESC NULLS LAST, account_created DESC NULLS LAST, last_login DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY {_LATEST}) AS rn
   FROM purchases) WHERE rn = 1
 """
 
@@ -105,3 +108,16 @@ QUARANTINE = f"""
 SELECT *, CASE WHEN {_PRICE} IS NULL THEN 'bad_price' ELSE 'no_country' END AS reason
 FROM purchases WHERE {_PRICE} IS NULL OR country IS NULL
 """
+
+MONTHLY_REPORT = f"""
+WITH versions AS (SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS month, {_PRICE} AS amount FROM purchases),
+     closes AS (SELECT DISTINCT txn_id, month AS closing FROM versions),
+     current AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY {_LATEST}) = 1),
+     closed AS (SELECT * FROM versions JOIN closes USING (txn_id) WHERE loaded_at < closing + INTERVAL 1 MONTH
+                QUALIFY row_number() OVER (PARTITION BY txn_id, closing ORDER BY {_LATEST}) = 1)
+SELECT country, month, CAST(sum(n) AS BIGINT) AS n, CAST(sum(total) AS BIGINT) AS total,
+       CAST(sum(closing_total) AS BIGINT) AS closing_total
+FROM (SELECT country, month, 1 AS n, amount AS total, 0 AS closing_total FROM current WHERE amount IS NOT NULL
+      UNION ALL SELECT country, month, 0, 0, amount FROM closed WHERE amount IS NOT NULL AND month = closing)
+WHERE country IS NOT NULL GROUP BY ALL
+"""

@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
 from mercato.plans import jobs as J
@@ -47,3 +50,18 @@ def test_split_is_repeatable_and_near_share(spark, sf_dir):
     assert rows_a == sorted(b.repartition(7).collect())
     share = sum(r["split"] == "test" for r in rows_a) / len(rows_a)
     assert 0.15 < share < 0.25
+
+
+def test_skill_rules_agree_with_counting_every_set(spark, small_dir):
+    jobs = [frozenset(x for text in (r.programming_languages, r.technologies) if text not in (None, "No found")
+                      for x in text.split("-") if x) for r in J.job_tags(spark, small_dir).collect()]
+    found = Counter(frozenset(c) for job in jobs for k in range(1, len(job) + 1) for c in combinations(sorted(job), k))
+    want = {}
+    for skills, n in found.items():
+        for last in skills if len(skills) > 1 and n / len(jobs) >= 0.02 else ():
+            rest = skills - {last}
+            if n / found[rest] >= 0.3:
+                want[tuple(sorted(rest)), last] = (n, n / found[rest], n / found[rest] / (found[frozenset([last])] / len(jobs)))
+    got = {(tuple(r.antecedent), r.consequent): (r.n, r.confidence, r.lift) for r in J.skill_rules(spark, small_dir).collect()}
+    assert want and got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k]) for k in want)

@@ -6,6 +6,7 @@ from tests.compare import assert_same
 
 CASES = [
     (M.ingest, Q.INGEST),
+    (M.top_rated, Q.TOP_RATED),
     (M.rating_stats, Q.RATING_STATS),
     (M.stats_by_status, Q.STATS_BY_STATUS),
     (M.popularity_quantiles, Q.POPULARITY_QUANTILES),

@@ -15,6 +15,8 @@ CASES = [
     (P.top_terms, Q.TOP_TERMS),
     (P.profile, Q.PROFILE),
     (P.upsert, Q.UPSERT),
+    (P.enrich_rows, Q.ENRICH_ROWS),
+    (P.keyword_coverage, Q.KEYWORD_COVERAGE),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

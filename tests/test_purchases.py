@@ -18,6 +18,7 @@ CASES = [
     (P.country_nearest_mean, Q.COUNTRY_NEAREST_MEAN),
     (P.purchases_profile, Q.PURCHASES_PROFILE),
     (P.ingest, Q.INGEST),
+    (P.monthly_report, Q.MONTHLY_REPORT),
     (P.upsert, Q.UPSERT),
     (P.quarantine, Q.QUARANTINE),
 ]
