@@ -5,14 +5,13 @@ starting centres, so grouped k-means with fixed starts is written here as
 plain DataFrame steps:
 
 * the centres of every group are gathered into one small array per group
-  and joined to the points on the group key (in the iterative fit, inlined
-  as a literal map), so points never move across the network;
+  and joined to the points on the group key; Spark broadcasts that table
+  where it is small, so that points need not move;
 * a point's nearest centre is ``array_min`` over ``(squared distance, id)``
   structs, which breaks ties towards the smallest id;
 * new centres are a partially aggregated mean per (group, id).
 
-Centre tables are model parameters of size ``groups x k``; the iterative
-driver loop collects only those, never points.
+The iterative fit keeps its centres in such a table too and collects nothing.
 """
 
 from __future__ import annotations
@@ -20,13 +19,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest centre table the iterative fit will ship inside the plan to every task.
-MAX_BROADCAST_CENTRES = 1_000_000
 
+from mercato.session import scratch_dir
 
 def seed_centroids(points: DataFrame, by: str, features: Sequence[str], k: int, seed: int) -> DataFrame:
     """``k`` starting centres per group, uniform within each feature's
@@ -89,55 +85,6 @@ def points_frame(points: DataFrame, by: str, features: Sequence[str]) -> DataFra
     return points.where(cond).select(by, *[F.col(f).cast("double").alias(f) for f in features])
 
 
-def sql_string(value: str) -> str:
-    """A Spark SQL string literal holding ``value`` exactly."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _centre_map(centres: list[tuple], features: Sequence[str]) -> Column:
-    """Literal map group -> array of centre structs, as one SQL expression."""
-    by_group: dict = {}
-    for row in centres:
-        by_group.setdefault(row[0], []).append(row)
-    if not by_group:
-        return F.expr("map()").cast(f"map<string, array<struct<id:int,{','.join(f + ':double' for f in features)}>>>")
-    entries = []
-    for g, rows in sorted(by_group.items()):
-        structs = ", ".join(
-            "named_struct('id', " + str(int(r[1])) + ", "
-            + ", ".join(f"'{f}', CAST({float(v)!r} AS DOUBLE)" for f, v in zip(features, r[2:])) + ")"
-            for r in rows)
-        entries.append(f"{sql_string(str(g))}, array({structs})")
-    return F.expr(f"map({', '.join(entries)})")
-
-
-def _nearest_sql(centres: str, features: Sequence[str]) -> str:
-    """SQL for the id of the nearest centre in array column ``centres``
-    (squared Euclidean distance; ties to the smallest id)."""
-    dist = " + ".join(f"(`{f}` - c.`{f}`) * (`{f}` - c.`{f}`)" for f in features)
-    return f"array_min(transform({centres}, c -> named_struct('d', {dist}, 'id', c.id))).id"
-
-
-def _pass(spark: SparkSession, pts: DataFrame, current: list[tuple], previous: list[tuple] | None,
-          schema: T.StructType, by: str, features: Sequence[str]) -> list:
-    """One scan: per (group, centre under ``current``) the mean of its points,
-    their number, and how many of them had another centre under ``previous``.
-
-    The centres travel inside the plan as a literal map (they are model
-    parameters, size-checked before the loop), so the pass is a projection
-    and one partially aggregated group-by; points never move."""
-    frame = pts.withColumn("_cur", F.try_element_at(_centre_map(current, features), F.col(by))) \
-        .where(F.col("_cur").isNotNull()).withColumn("_a", F.expr(_nearest_sql("_cur", features)))
-    if previous is not None:
-        frame = frame.withColumn("_prev", F.try_element_at(_centre_map(previous, features), F.col(by))) \
-            .withColumn("_p", F.expr(f"CASE WHEN _prev IS NOT NULL THEN {_nearest_sql('_prev', features)} END"))
-    else:
-        frame = frame.withColumn("_p", F.lit(None).cast("int"))
-    return frame.groupBy(by, "_a").agg(
-        *[F.avg(f).alias(f) for f in features], F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("_p").isNull() | (F.col("_p") != F.col("_a"))).alias("_changed")).collect()
-
-
 def kmeans(spark: SparkSession, points: DataFrame, centroids: DataFrame, by: str,
            features: Sequence[str], max_updates: int = 20) -> DataFrame:
     """Lloyd iterations per group until no assignment changes, or
@@ -149,46 +96,40 @@ def kmeans(spark: SparkSession, points: DataFrame, centroids: DataFrame, by: str
     nothing changed for it; the loop ends when every group has stopped.
     Returns the final centres with ``n_points`` (the points they are the
     mean of) and ``iterations`` (updates done for the group).
+
+    Centres stay a table of one row per group, written after every pass, so
+    their number is not limited by the driver and a lost executor repeats
+    one pass at most.
     """
     pts = points_frame(points, by, features).persist(StorageLevel.MEMORY_AND_DISK)
-    schema = T.StructType([T.StructField(by, T.StringType()), T.StructField("centroid_id", T.IntegerType())]
-                          + [T.StructField(f, T.DoubleType()) for f in features])
-    current = [tuple(r) for r in centroids.select(by, "centroid_id", *features)
-               .limit(MAX_BROADCAST_CENTRES + 1).collect()]
-    if len(current) > MAX_BROADCAST_CENTRES:
-        raise ValueError(f"more than {MAX_BROADCAST_CENTRES} centres; too many to ship to every task")
-    previous: list[tuple] | None = None
-    updates: dict[str, int] = {}
-    n_points: dict[tuple, int] = {}
-    done: set[str] = set()
-    active: set | None = None  # groups still iterating; None before the first pass
+    centre = F.struct(F.col("centroid_id").cast("int").alias("id"), *[F.col(f).cast("double").alias(f) for f in features],
+                      F.lit(None).cast("long").alias("n"))
+    groups = centroids.groupBy(by).agg(F.collect_list(centre).alias("_cur")).select(
+        by, "_cur", F.when(F.lit(False), F.col("_cur")).alias("_prev"), F.lit(0).alias("iterations"), F.lit(True).alias("_moving"))
     try:
-        for _ in range(max_updates + 1):
-            # Only groups still iterating take part in a pass: once a large
-            # group has settled, its points are no longer assigned.
-            cur = [r for r in current if active is None or r[0] in active]
-            prev = None if previous is None else [r for r in previous if active is None or r[0] in active]
-            stats = _pass(spark, pts, cur, prev, schema, by, features)
-            changed: dict[str, int] = {}
-            for r in stats:
-                changed[r[by]] = changed.get(r[by], 0) + r["_changed"]
-            if previous is not None:
-                done |= {g for g, c in changed.items() if c == 0}
-            active = {g for g in changed if g not in done and updates.get(g, 0) < max_updates}
-            if not active:
+        for _ in range(max_updates):
+            moving = Observation()
+            path = scratch_dir(spark, "kmeans")
+            _next_centres(pts, groups, by, features).observe(moving, F.count_if("_moving").alias("groups")).write.parquet(path)
+            groups = spark.read.schema(groups.schema).parquet(path)
+            if not moving.get["groups"]:
                 break
-            new = [(r[by], r["_a"], *[r[f] for f in features]) for r in stats if r[by] in active]
-            for r in stats:
-                if r[by] in active:
-                    n_points[(r[by], r["_a"])] = r["_n"]
-            for g in active:
-                updates[g] = updates.get(g, 0) + 1
-            previous = current
-            current = [row for row in current if row[0] not in active] + new
     finally:
         pts.unpersist()
-    out_schema = T.StructType(schema.fields + [T.StructField("n_points", T.LongType()),
-                                               T.StructField("iterations", T.IntegerType())])
-    rows = [(*row, n_points[(row[0], row[1])], updates.get(row[0], 0)) for row in current
-            if (row[0], row[1]) in n_points]
-    return spark.createDataFrame(rows, out_schema)
+    return groups.select(by, F.explode("_cur").alias("c"), "iterations").where("c.n IS NOT NULL").select(
+        by, F.col("c.id").alias("centroid_id"), *[F.col("c")[f].alias(f) for f in features], F.col("c.n").alias("n_points"), "iterations")
+
+
+def _next_centres(pts: DataFrame, groups: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
+    """One pass: groups whose points changed their centre get new ones, the others stop moving."""
+    columns = [F.col(f) for f in features]
+    assigned = pts.join(groups.where("_moving").select(by, "_cur", "_prev"), by).select(
+        by, *features, _nearest(columns, "_cur", features).alias("id"), _nearest(columns, "_prev", features).alias("_before"))
+    means = assigned.groupBy(by, "id").agg(*[F.avg(f).alias(f) for f in features], F.count(F.lit(1)).alias("n"),
+                                           F.count_if(~F.col("id").eqNullSafe(F.col("_before"))).alias("_changed"))
+    found = means.groupBy(by).agg(F.collect_list(F.struct("id", *features, "n")).alias("_new"), F.sum("_changed").alias("_changed"))
+    moves = F.coalesce(F.col("_changed") > 0, F.lit(False))
+    return groups.join(found, by, "left").select(
+        by, F.when(moves, F.col("_new")).otherwise(F.col("_cur")).alias("_cur"),
+        F.when(moves, F.col("_cur")).otherwise(F.col("_prev")).alias("_prev"),
+        (F.col("iterations") + moves.cast("int")).alias("iterations"), moves.alias("_moving"))

@@ -190,3 +190,12 @@ def test_seeded_step_matches_brute_force(spark, sf_dir):
     assert set(got) == set(want)
     for key, (rt, p, n) in want.items():
         assert got[key][0] == pytest.approx(rt) and got[key][1] == pytest.approx(p) and got[key][2] == n
+
+
+def test_kmeans_takes_any_number_of_centres(spark):
+    n = 50_000
+    centres = spark.range(n).selectExpr("cast(id div 10 as string) AS g", "cast(id % 10 as int) AS centroid_id", "cast(id % 10 as double) AS x")
+    points = spark.range(2 * n).selectExpr("cast(id div 20 as string) AS g", "id % 20 div 2 + id % 2 * 0.25D AS x")
+    row = km.kmeans(spark, points, centres, "g", ["x"]).selectExpr(
+        "count(*)", "sum(n_points)", "max(iterations)", "max(abs(x - centroid_id - 0.125D))").first()
+    assert tuple(row) == (n, 2 * n, 1, 0.0)
