@@ -6,7 +6,7 @@ import os
 import re
 import struct
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -48,6 +48,18 @@ def as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class Remembered(dict):
+    """Results of a function by argument, worked out when first asked for."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key: str) -> bytes:
+        self[key] = value = self.function(key)
+        return value
+
+
 class Encoder:
     """Encodes texts with the tokenizers library, each distinct piece once while it is remembered.
 
@@ -67,7 +79,7 @@ class Encoder:
         self.tokenizer.no_padding()
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([f"[{RARE_SPACE}]", *special]))
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(self._piece)
         self.model = self.tokenizer.model
         self.lowers = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
         self.drops_space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[-1][0] == "a"
@@ -84,21 +96,14 @@ class Encoder:
         return b"".join(map(self._pieces, blocks(text)))
 
     def _pieces(self, text: str) -> bytes:
-        pieces = PIECES.findall(text)
-        known = self.known
-        if new := [p for p in set(pieces) if p not in known]:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(pieces))
-            others = []
-            for piece in new:
-                if WORD.fullmatch(piece):
-                    known[piece] = self._word(piece)
-                else:
-                    others.append(piece)
-            found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-            known.update((p, as_bytes(e.ids)) for p, e in zip(others, found))
-        return b"".join(map(known.__getitem__, pieces))
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, PIECES.findall(text)))
+
+    def _piece(self, piece: str) -> bytes:
+        if WORD.fullmatch(piece):
+            return self._word(piece)
+        return as_bytes(self.tokenizer.encode(piece, add_special_tokens=False).ids)
 
     def _word(self, word: str) -> bytes:
         """Ids of a plain word, with or without a space before it."""
