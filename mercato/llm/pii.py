@@ -30,7 +30,7 @@ WORD = re.compile(r"\w+")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 NEAR = 60  # characters on either side of an entity in which words are taken to belong to it
-CONTEXTS = 3  # different surroundings in which a word and an entity must meet, so that copies prove nothing
+TEXTS = 3  # different texts in which a word and an entity must meet, so that copies prove nothing
 DISCLOSED = 0.9  # share of an entity's information that a word may reveal
 BROADCAST_ROWS = 200_000  # larger tables of words are joined by a shuffle
 
@@ -90,25 +90,25 @@ def masked(text: str, spans: list[Span]) -> str:
 
 
 def mentions(docs: DataFrame) -> DataFrame:
-    """``(doc_id, entity, term, context)``: the words around each entity, and a hash of where they stand."""
+    """``(doc_id, entity, term, copy)``: the words around each entity; ``copy`` is equal for texts that differ in white space only."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = set()
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 spans = entities(text or "")
+                copy = zlib.crc32(" ".join(text.split()).encode("utf-8", "replace")) if spans else 0
                 for start, kind, end in spans:
                     value = text[start:end].lower() if kind == 0 else NOT_DIGIT.sub("." if kind == 1 else "", text[start:end])
                     left = text[max(0, start - NEAR): start].partition(" ")[2].lower()
                     right = text[end: end + NEAR].rpartition(" ")[0].lower()
-                    context = zlib.crc32(f"{left}\n{right}".encode("utf-8", "replace"))
                     words = {w for w in WORD.findall(f"{left} {right}") if w.isalpha()}
-                    rows.update((doc_id, f"{KINDS[kind]}:{value}", w, context) for w in words or [""])
+                    rows.update((doc_id, f"{KINDS[kind]}:{value}", w, copy) for w in words or [""])
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string(), pa.int64()))],
-                                             names=["doc_id", "entity", "term", "context"])
+                                             names=["doc_id", "entity", "term", "copy"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(found, "doc_id long, entity string, term string, context long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(found, "doc_id long, entity string, term string, copy long")
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -129,9 +129,9 @@ def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     present = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
     # A word occurs in at least the documents that have it next to an entity.
     nearby = near.groupBy("term").agg(F.count_distinct("doc_id").alias("with_term"))
-    together = (near.where("term != ''").groupBy("entity", "term", "context").agg(F.count_distinct("doc_id").alias("docs"))
-                .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("docs").alias("both"))
-                .where(F.col("contexts") >= CONTEXTS)
+    together = (near.where("term != ''").groupBy("entity", "term", "copy").agg(F.count_distinct("doc_id").alias("docs"))
+                .groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("docs").alias("both"))
+                .where(F.col("texts") >= TEXTS)
                 .join(present, "entity").join(nearby, "term").withColumn("n", total))
     together = staged(together.where(disclosed() >= DISCLOSED).drop("with_term"), "entity-terms")
     terms = sized(staged(together.select("term").distinct(), "terms"))

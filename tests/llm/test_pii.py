@@ -62,5 +62,15 @@ def test_copies_prove_nothing(spark):
     assert {s.kind for row in spans for s in row} == {"email"}
 
 
+def test_a_name_in_a_fixed_signature_is_masked(spark):
+    rnd = random.Random(10)
+    fill = lambda: " ".join("".join(rnd.choices("abcdefgh", k=2)) for _ in range(40))
+    signature = "Kind regards from your friendly advisor at the office, Zorblatt zorb@mail.test"
+    texts = [f"{fill()} {signature}" for _ in range(6)] + [fill() for _ in range(200)]
+    rows = {r.doc_id: r.spans for r in find_personal_data(documents(spark, texts)).collect()}
+    for k in range(6):
+        assert "Zorblatt" in {texts[k][s.start:s.end] for s in rows[k] if s.kind == "term"}
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
