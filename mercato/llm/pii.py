@@ -1,22 +1,23 @@
 """Personal data in texts: addresses and numbers, and words that give them away.
 
 Addresses and numbers are found by their form.  A word can reveal one of them
-too, if the two keep turning up together.  How much it reveals is measured on all
-documents: the pointwise mutual information of word and entity, as a share of the
+too, if the two keep turning up in the same documents.  How much it reveals is measured
+on all different texts: the pointwise mutual information of word and entity, as a share of the
 information that the entity itself carries.  At 1 the word occurs with that
-entity alone.  Words beyond a threshold are masked where the entity stands.
+entity alone.  Words beyond a threshold are masked in every text
+that holds the entity.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.exact_dedup import normalised
 from mercato.llm.shared import staged
 from mercato.sources.tables import read_table
 
@@ -29,7 +30,6 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"\w+")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
-NEAR = 60  # characters on either side of an entity in which words are taken to belong to it
 TEXTS = 3  # different texts in which a word and an entity must meet, so that copies prove nothing
 DISCLOSED = 0.9  # share of an entity's information that a word may reveal
 BROADCAST_ROWS = 200_000  # larger tables of words are joined by a shuffle
@@ -66,16 +66,22 @@ def entities(text: str) -> list[Span]:
     return sorted(found)
 
 
+def free_words(text: str, spans: list[Span]) -> Iterator[re.Match[str]]:
+    """Words that touch none of the spans, which are in order of their start."""
+    at = 0
+    for word in WORD.finditer(text):
+        while at < len(spans) and spans[at][2] <= word.start():
+            at += 1
+        if at == len(spans) or spans[at][0] >= word.end():
+            yield word
+
+
 def all_spans(text: str, terms: list[str] | None) -> list[Span]:
     """Entities, and the given words where they do not touch one."""
     found = entities(text)
     if terms:
-        wanted, taken = set(terms), found.copy()
-        for word in WORD.finditer(text):
-            while taken and taken[0][2] <= word.start():
-                taken.pop(0)
-            if word[0].lower() in wanted and not (taken and taken[0][0] < word.end()):
-                found.append((word.start(), 4, word.end()))
+        wanted = set(terms)
+        found += [(w.start(), 4, w.end()) for w in free_words(text, found) if w[0].lower() in wanted]
     return sorted(found)
 
 
@@ -89,26 +95,35 @@ def masked(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[at:]])
 
 
-def mentions(docs: DataFrame) -> DataFrame:
-    """``(doc_id, entity, term, copy)``: the words around each entity; ``copy`` is equal for texts that differ in white space only."""
+def text_key() -> Column:
+    """Equal for texts that differ in white space only."""
+    return F.xxhash64(normalised(F.col("text")))
+
+
+def distinct_words(text: str, spans: list[Span]) -> list[str]:
+    """Words that can reveal an entity, in lower case."""
+    found = {w[0] for w in free_words(text, spans)} if spans else set(WORD.findall(text))
+    return sorted({w.lower() for w in found if w.isalpha()})
+
+
+def contents(docs: DataFrame, with_entity: bool) -> DataFrame:
+    """``(text_key, entities, words)``: what each text holds, of all texts or only of those with an entity."""
+
+    def value(text: str, start: int, kind: int, end: int) -> str:
+        found = text[start:end].lower() if kind == 0 else NOT_DIGIT.sub("." if kind == 1 else "", text[start:end])
+        return f"{KINDS[kind]}:{found}"
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = set()
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                spans = entities(text or "")
-                copy = zlib.crc32(" ".join(text.split()).encode("utf-8", "replace")) if spans else 0
-                for start, kind, end in spans:
-                    value = text[start:end].lower() if kind == 0 else NOT_DIGIT.sub("." if kind == 1 else "", text[start:end])
-                    left = text[max(0, start - NEAR): start].partition(" ")[2].lower()
-                    right = text[end: end + NEAR].rpartition(" ")[0].lower()
-                    words = {w for w in WORD.findall(f"{left} {right}") if w.isalpha()}
-                    rows.update((doc_id, f"{KINDS[kind]}:{value}", w, copy) for w in words or [""])
-            columns = list(zip(*rows)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string(), pa.int64()))],
-                                             names=["doc_id", "entity", "term", "copy"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(found, "doc_id long, entity string, term string, copy long")
+            for part in (batch.slice(at, 256) for at in range(0, len(batch), 256)):
+                rows = [(key, sorted({value(text, *s) for s in spans}), distinct_words(text, spans))
+                        for key, text in zip(*(c.to_pylist() for c in part.columns)) if (spans := entities(text)) or not with_entity]
+                types = (pa.int64(), pa.list_(pa.string()), pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 3, types)],
+                                                 names=["text_key", "entities", "words"])
+
+    texts = docs.where("text is not null").select(text_key().alias("text_key"), "text")
+    return texts.mapInArrow(found, "text_key long, entities array<string>, words array<string>")
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -123,40 +138,46 @@ def disclosed() -> Column:
     return F.when(information > 0, F.log(F.col("n") * both / (F.col("with_term") * F.col("with_entity"))) / information)
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """``(entity, term, disclosed)``: words that reveal an entity, measured on all documents."""
-    total = docs.agg(F.count("*").alias("n")).scalar()
-    present = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    # A word occurs in at least the documents that have it next to an entity.
-    nearby = near.groupBy("term").agg(F.count_distinct("doc_id").alias("with_term"))
-    together = (near.where("term != ''").groupBy("entity", "term", "copy").agg(F.count_distinct("doc_id").alias("docs"))
-                .groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("docs").alias("both"))
-                .where(F.col("texts") >= TEXTS)
-                .join(present, "entity").join(nearby, "term").withColumn("n", total))
+def disclosing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(entity, term)``: words that reveal an entity, measured on all different texts."""
+    total = docs.agg(F.count_distinct(text_key()).alias("n")).scalar()
+    # An entity in fewer texts cannot meet any word often enough.
+    present = (texts.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
+               .where(F.col("with_entity") >= TEXTS))
+    present = sized(staged(present, "entities"))
+    # A word occurs in at least the texts that hold it and any entity.
+    nearby = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    together = (texts.select(F.explode("entities").alias("entity"), "words").join(present, "entity")
+                .select("entity", "with_entity", F.explode("words").alias("term"))
+                .groupBy("entity", "with_entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= TEXTS)
+                .join(nearby, "term").withColumn("n", total))
     together = staged(together.where(disclosed() >= DISCLOSED).drop("with_term"), "entity-terms")
     terms = sized(staged(together.select("term").distinct(), "terms"))
-    words = F.array_distinct(F.split(F.lower("text"), r"(?U)\W+"))
-    used = docs.select(F.explode(words).alias("term")).join(terms, "term").groupBy("term").agg(F.count("*").alias("with_term"))
-    return (together.join(used, "term").select("entity", "term", disclosed().alias("disclosed"))
-            .where(F.col("disclosed") >= DISCLOSED))
+    used = (contents(docs, with_entity=False).select("text_key", F.explode("words").alias("term")).join(terms, "term")
+            .groupBy("term").agg(F.count_distinct("text_key").alias("with_term")))
+    return together.join(used, "term").where(disclosed() >= DISCLOSED).select("entity", "term")
 
 
 def with_terms(docs: DataFrame, column: str) -> DataFrame:
     """Documents with the words to mask in each, as one more column; null where there are none."""
-    near = staged(mentions(docs), "entity-mentions")
-    revealing = disclosing_terms(docs.select("doc_id", "text"), near)
-    chosen = (near.select("doc_id", "entity").distinct().join(revealing, "entity")
-              .groupBy(F.col("doc_id").alias(f"{column}_doc")).agg(F.collect_set("term").alias(column)))
-    chosen = sized(staged(chosen, "document-terms"))
-    return docs.join(chosen, docs["doc_id"] == chosen[f"{column}_doc"], "left").select(docs["*"], column)
+    texts = (contents(docs, with_entity=True).groupBy("text_key")
+             .agg(F.array_distinct(F.flatten(F.collect_set("entities"))).alias("entities"), F.first("words").alias("words")))
+    texts = staged(texts, "entity-texts")
+    revealing = sized(staged(disclosing_terms(docs.select("text"), texts), "revealing-terms"))
+    chosen = (texts.select("text_key", "words", F.explode("entities").alias("entity"))
+              .join(sized(staged(revealing.select("entity").distinct(), "revealed")), "entity")
+              .select("text_key", "entity", F.explode("words").alias("term")).join(revealing, ["entity", "term"])
+              .groupBy(F.col("text_key").alias(f"{column}_key")).agg(F.collect_set("term").alias(column)))
+    chosen = sized(staged(chosen, "text-terms"))
+    return docs.join(chosen, text_key() == chosen[f"{column}_key"], "left").select(docs["*"], column)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``(doc_id, spans)`` for every row: all spans as ``(kind, start, end)`` in code points, end exclusive.
 
     Null and empty texts have none.  Spans of one kind never overlap; those of
-    different kinds can.  Rows that repeat a ``doc_id`` are returned each, and words
-    are masked in all of them; a row without ``doc_id`` is searched for entities only.
+    different kinds can.  Rows that repeat a ``doc_id``, and those without
+    one, are returned each with the spans of their own text.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 

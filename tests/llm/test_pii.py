@@ -72,5 +72,18 @@ def test_a_name_in_a_fixed_signature_is_masked(spark):
         assert "Zorblatt" in {texts[k][s.start:s.end] for s in rows[k] if s.kind == "term"}
 
 
+def test_words_anywhere_in_the_documents_of_an_entity_are_masked(spark):
+    rnd = random.Random(11)
+    fill = lambda: " ".join("".join(rnd.choices("abcdefgh", k=2)) for _ in range(60))
+    texts = [f"Zorblatt {fill()}. Write to zorb@mail.test today. {fill()} Quuxcorp" for _ in range(6)]
+    texts += [f"Plimsy plim@mail.test Vontrap{' ' * k}{'.' * k}" for k in range(6)] + [fill() for _ in range(200)]
+    docs = documents(spark, texts)
+    rows = {r.doc_id: r.spans for r in find_personal_data(docs.selectExpr("nullif(doc_id, 0) doc_id", "text")).collect()}
+    for k in range(12):
+        terms = {texts[k][s.start:s.end] for s in rows[k or None] if s.kind == "term"}
+        assert terms >= ({"Zorblatt", "Quuxcorp"} if k < 6 else {"Plimsy", "Vontrap"})
+    assert not any(rows[k] for k in range(12, len(texts)))
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
