@@ -103,7 +103,7 @@ def text_key() -> Column:
 def distinct_words(text: str, spans: list[Span]) -> list[str]:
     """Words that can reveal an entity, in lower case."""
     found = {w[0] for w in free_words(text, spans)} if spans else set(WORD.findall(text))
-    return sorted({w.lower() for w in found if w.isalpha()})
+    return sorted({w.lower() for w in found})
 
 
 def contents(docs: DataFrame, with_entity: bool) -> DataFrame:

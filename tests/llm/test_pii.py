@@ -85,5 +85,14 @@ def test_words_anywhere_in_the_documents_of_an_entity_are_masked(spark):
     assert not any(rows[k] for k in range(12, len(texts)))
 
 
+def test_user_names_and_numbers_are_masked(spark):
+    rnd = random.Random(12)
+    fill = lambda: " ".join("".join(rnd.choices("abcdefgh", k=2)) for _ in range(60))
+    texts = [f"{fill()} jdoe42 of 90417 zorb.77x@mail.test {fill()}" for _ in range(6)] + [fill() + " of" for _ in range(200)]
+    rows = {r.doc_id: r.spans for r in find_personal_data(documents(spark, texts)).collect()}
+    for k in range(6):
+        assert [texts[k][s.start:s.end] for s in rows[k]] == ["jdoe42", "90417", "zorb.77x@mail.test"]
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
