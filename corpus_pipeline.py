@@ -19,9 +19,19 @@ from mercato.llm.tokens import tokenizer_file
 from mercato.sources.tables import read_table
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` is not in ``dropped``; those without an id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Staged documents with a key for each row as the last column, and its name; ids can repeat or be null."""
+    key = "_".join([*docs.columns, "row"])
+    return staged(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
+
+
+def first_of_each(docs: DataFrame, key: str, groups: DataFrame) -> DataFrame:
+    """One row of each group in ``groups(row, group)``: that with the smallest ``doc_id``, then the smallest key."""
+    ids = docs.select(F.col(key).alias("row"), "doc_id")
+    members = staged(groups.join(ids, "row"), "group-members")
+    first = members.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first"))
+    dropped = members.select("row").join(first.select("first.row"), "row", "left_anti")
+    return docs.join(dropped, docs[key] == dropped["row"], "left_anti").drop(key)
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,13 +41,16 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    docs, key = with_row_key(docs)
+    groups = exact_duplicates(docs.select(F.col(key).alias("doc_id"), "text"))
+    return first_of_each(docs, key, groups.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of nearly equal texts: three-word shingles, two bits apart."""
-    groups = near_duplicates(docs, words=3, radius=2)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    docs, key = with_row_key(docs)
+    groups = near_duplicates(docs.select(F.col(key).alias("doc_id"), "text"), words=3, radius=2)
+    return first_of_each(docs, key, groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,6 +23,17 @@ def test_stages_keep_clean_documents(spark, tmp_out):
     assert all(np.frombuffer(r.ids, "<u4")[-1] == 1 for r in pieces)
 
 
+@pytest.mark.parametrize("stage", ["exact_copies", "near_copies"])
+def test_copies_go_row_by_row(spark, stage):
+    """Ids that repeat or are missing; all texts are made up."""
+    text = lambda k: " ".join(f"{chr(97 + k)}{j * (k + 3)}" for j in range(60))
+    rows = [(1, text(0)), (2, text(0)), (2, text(1)), (3, text(2)), (3, text(2)), (None, text(3)), (None, text(3)), (None, text(0))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = getattr(corpus_pipeline, stage)(spark, docs, "")
+    assert kept.schema == docs.schema
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[2], rows[3], rows[5]]))
+
+
 def test_no_documents(spark, tmp_out):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{tmp_out}/documents.parquet")
     assert corpus_pipeline.run(spark, tmp_out).count() == 0
