@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ from mercato.sources.tables import read_table
 BUCKETS = 1 << 16
 BLOCK = 1 << 20  # characters hashed at a time
 UNKNOWN = "und"
+EXCERPTS = (16, 64, 256)  # characters; shorter texts have too few n-grams to tell a language from junk
+LABELLED = 20  # held-out texts that a language needs for a least fit
+ROOM = 1.5  # how far below the fit of 99 in 100 held-out texts a text may lie, so that unusual ones stay
 
 
 @cache
@@ -60,16 +64,20 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Most probable language and its probability; ``und`` and 0 for a text without letters."""
-        total, seen = self.prior.copy(), False
+        return self.judge(text)[:2]
+
+    def judge(self, text: str | None) -> tuple[str, float, float]:
+        """As ``predict``, and the text's fit: its mean log-probability for each n-gram in that language."""
+        total, seen = self.prior.copy(), 0
         for found in parts(text):
             hit, times = np.unique(found, return_counts=True) if len(found) > BUCKETS else (found, None)
             rows = self.weights[hit]
             total += rows.sum(axis=0, dtype=np.float64) if times is None else times @ rows.astype(np.float64)
-            seen = True
+            seen += len(found)
         if not seen or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        return self.languages[best], float(1 / np.exp(total - total[best]).sum()), float((total[best] - self.prior[best]) / seen)
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
@@ -124,19 +132,45 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, lang_pred string, score double")
 
 
+def least_fits(labelled: DataFrame, model: Broadcast[LanguageModel]) -> dict[str, float]:
+    """Least fit of a text in each language, from labelled texts that the model has not learnt and their beginnings."""
+
+    def fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text in batch.column(0).to_pylist():
+                lang, _, fit = model.value.judge(text)
+                short = [model.value.judge(text[:n])[2] for n in EXCERPTS if n < len(text)]
+                if lang != UNKNOWN and len(text) >= EXCERPTS[0]:
+                    rows.append((lang, min([fit, *short])))
+            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in rows], pa.string()), pa.array([x[1] for x in rows], pa.float64())],
+                                             names=["lang", "fit"])
+
+    texts = labelled.where("text is not null and lang is not null").select("text")
+    usual = texts.mapInArrow(fits, "lang string, fit double").groupBy("lang").agg(
+        F.percentile_approx("fit", 0.01).alias("fit"), F.count("*").alias("n"))
+    return {row.lang: row.fit - ROOM for row in usual.where(F.col("n") >= LABELLED).collect()}
+
+
 def with_known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     """Documents whose language can be told, with their columns as they are.
 
     The model learns from the documents' own labels.  Texts without letters and
-    those whose best language has a probability under ``least_score`` go.
+    those whose best language has a probability under ``least_score`` go.  So do texts
+    in other languages and junk, which fit their best language far worse than labelled
+    texts do that were held out from learning.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(docs.where(~held_out(F.col("doc_id")))))
+    least = least_fits(docs.where(held_out(F.col("doc_id"))), model)
     at = docs.columns.index("text")
 
+    def known(text: str | None) -> bool:
+        lang, score, fit = model.value.judge(text)
+        return lang != UNKNOWN and score >= least_score and (len(text) < EXCERPTS[0] or fit >= least.get(lang, fit))
+
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.value.predict(x.as_py()) for x in batch.column(at)]
-            yield batch.filter(pa.array([lang != UNKNOWN and score >= least_score for lang, score in found], pa.bool_()))
+            yield batch.filter(pa.array([known(x.as_py()) for x in batch.column(at)], pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
 

@@ -34,6 +34,17 @@ def test_odd_texts(spark):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in rows if r.lang_pred == "aa"}
 
 
+def test_other_languages_and_junk_go(spark):
+    """All texts are made up, the random letters too."""
+    rnd = random.Random(13)
+    langs = [rnd.choice(list(SOUNDS)) for _ in range(600)]
+    texts = [invented(x, rnd, rnd.choice([5, 30, 200])) for x in langs]
+    junk = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz ", k=200)) for _ in range(50)]
+    other = ["Wszyscy ludzie rodzą się wolni i równi", "Все люди рождаются свободными и равными"]
+    kept = with_known_language(documents(spark, texts + junk + other, langs + [None] * 52)).collect()
+    assert {r.doc_id for r in kept} == set(range(600))
+
+
 def test_without_labels_or_rows(spark):
     docs = documents(spark, ["some text", None])
     assert {r.lang_pred for r in predict(docs, fit(docs)).collect()} == {"und"}
