@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mercato.llm.shared import staged
 from mercato.sources.tables import read_table
 
 #: Phrases that must stand word for word.
@@ -114,11 +115,15 @@ def merged(diagonals: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License labels of every row of ``documents``: places of exact phrases, and all labels with a score."""
-    found = scan(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    # Ids can repeat or be null, so each row is told apart by a key that is written with it.
+    docs = staged(docs.withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+    found = scan(docs.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(which)), ",")
     exact = lambda value: F.when(F.col("exact"), value)
-    return found.groupBy("doc_id").agg(
+    labelled = found.groupBy("row").agg(
         F.max("n_words").alias("n_words"), F.count(exact(F.col("first"))).alias("n_base"),
         F.min(exact(F.col("first"))).alias("first_word"), F.max(exact(F.col("first"))).alias("last_word"),
         labels(exact(F.col("label"))).alias("base_labels"), labels(F.col("label")).alias("labels"),
         F.coalesce(F.max("score"), F.lit(0.0)).alias("score"))
+    return docs.select("row", "doc_id").join(labelled, "row").drop("row")

@@ -3,7 +3,7 @@ import re
 
 from rows import documents, odd_texts
 
-from mercato.llm.license_scan import NOTICES, PHRASES, scan
+from mercato.llm.license_scan import NOTICES, PHRASES, document_licenses, scan
 
 
 def test_phrases_are_found_at_every_place(spark):
@@ -32,5 +32,12 @@ def test_notices_are_found_with_small_changes_only(spark):
     assert found[4].first == 100
 
 
+def test_every_row_has_its_own_labels(spark, tmp_out):
+    rows = [(1, "all rights reserved"), (1, "under CC BY"), (1, "all rights reserved"), (None, "nothing"), (None, "cc by"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_out}/documents.parquet")
+    found = sorted((str(r.doc_id), r.n_base, r.base_labels) for r in document_licenses(spark, tmp_out).collect())
+    assert found == [("1", 1, "cc-by"), ("1", 1, "reserved"), ("1", 1, "reserved"), ("2", 0, ""), ("None", 0, ""), ("None", 1, "cc-by")]
+
+
 def test_empty_table(spark):
     assert scan(documents(spark, [])).count() == 0
