@@ -1,17 +1,20 @@
 """Text operators: word counts, stop words, lemmas, keyword tagging.
 
-Word lists and keyword dictionaries are tables of any size.  They are joined
-to the distinct words of each text (:func:`look_up`), so Spark broadcasts a
-small one and shuffles a large one; what a text has in common with the table
-comes back to its row as one short array, and the rest is done in the row.
+Word lists and keyword dictionaries are tables of any size.  Once one is known
+to be small, it becomes a hash table inside the expression (:func:`in_row`): words are
+looked up where they stand, and texts never leave their task.  A larger table
+is first cut down to the words that occur in the texts; if it is still too large, it is joined to
+the distinct words of each text (:func:`look_up`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters that make up words: letters of any script, their marks, digits, underscore.
 WORD = r"\p{L}\p{M}\p{Nd}_"
@@ -40,11 +43,42 @@ def word_count(df: DataFrame, text: str | Column, keep: str = "A-Za-z0-9", name:
 
 # --- look-ups ------------------------------------------------------------------
 
+IN_ROW = 100_000  # table rows that a hash table inside an expression may hold, about 10 MB
+
+
+def in_row(table: DataFrame) -> Callable[[Column], Column] | None:
+    """Function from a word to the array of its distinct rows in ``table(word, ...)``, or None if there are more than ``IN_ROW``.
+
+    Spark reads the rows from one constant when it plans the query: an array of buckets by the word's hash.  Most buckets are
+    null, so a word without rows usually costs a hash and no more; its result is null or empty.
+    """
+    rows = table.select(F.xxhash64("word").alias("hash"), F.struct("*").alias("row")).limit(IN_ROW + 1).collect()
+    if len(rows) > IN_ROW:
+        return None
+    buckets: list[list[dict] | None] = [None] * (4 << len(rows).bit_length())
+    for hashed, row in rows:
+        at = hashed & len(buckets) - 1
+        entry, others = row.asDict(recursive=True), buckets[at] or []
+        buckets[at] = others if entry in others else [*others, entry]
+    constant = F.from_json(F.lit(json.dumps(buckets)), T.ArrayType(T.ArrayType(table.schema)))
+
+    def entries(word: Column) -> Column:
+        bucket = F.get(constant, F.xxhash64(word).bitwiseAND(len(buckets) - 1).cast("int"))
+        return F.filter(bucket, lambda e: e["word"] == word)
+
+    return entries
+
+
+def occurring(table: DataFrame, df: DataFrame, words: Column) -> DataFrame:
+    """Rows of ``table`` whose ``word`` is anywhere among ``words``; only distinct words travel."""
+    return table.join(df.select(F.explode(words).alias("word")).distinct(), "word", "left_semi")
+
+
 def look_up(df: DataFrame, words: Column, table: DataFrame, gathered: Column, name: str) -> DataFrame:
     """Add ``name``: the aggregate ``gathered`` over the rows of ``table`` whose ``word`` is among ``words``.
 
-    It is null when there is none.  Only words travel to the table, never texts: rows are told apart by a digest of their
-    words, and rows with equal words share one result.
+    It is null when there is none.  This is the way for tables too large for :func:`in_row`.  Rows are told apart by a digest
+    of their words, and rows with equal words share one result.
     """
     own = F.array_distinct(words)
     # Neither key nor explode_outer can drop rows, so Spark adds no filters that clean each text again.
@@ -52,7 +86,12 @@ def look_up(df: DataFrame, words: Column, table: DataFrame, gathered: Column, na
     texts = keyed.select("_key", own.alias("_words")).distinct()
     found = (texts.select("_key", F.explode_outer("_words").alias("word")).join(table, "word")
              .groupBy("_key").agg(gathered.alias(name)))
-    return keyed.join(found.hint("merge"), "_key", "left").drop("_key")
+    return keyed.join(found, "_key", "left").drop("_key")
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once for a row however often ``use`` needs it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 # --- stop words and lemmas --------------------------------------------------------
@@ -70,36 +109,50 @@ def remove_and_replace(df: DataFrame, text: str, stop_words: DataFrame, lemmas:
     Order and repeats stay; tokens are joined by single spaces; null text gives null.
     A stop word goes even if it has a lemma, and of several lemmas the smallest counts.
     """
+    words = tokens(text)
     forms = stop_words.select("word", F.array().cast("array<string>").alias("becomes")).unionByName(
         lemmas.select(F.col("form").alias("word"), F.array("lemma").alias("becomes")))
-    found = look_up(df, tokens(text), forms.groupBy("word").agg(F.min("becomes").alias("becomes")),
-                    F.map_from_entries(F.collect_set(F.struct("word", "becomes"))), "_forms")
-    kept = F.transform(tokens(text), lambda t: F.coalesce(F.try_element_at("_forms", t), F.array(t)))
+    forms = forms.where("word is not null")
+    entries = in_row(forms) or in_row(occurring(forms, df, words))
+    if entries:
+        kept = F.transform(words, lambda t: F.coalesce(F.array_min(F.transform(entries(t), lambda e: e["becomes"])), F.array(t)))
+        return df.withColumn(name, F.array_join(F.flatten(kept), " "))
+    found = look_up(df, words, forms.groupBy("word").agg(F.min("becomes").alias("becomes")), F.map_from_entries(F.collect_set(F.struct("word", "becomes"))), "_forms")
+    kept = F.transform(words, lambda t: F.coalesce(F.try_element_at("_forms", t), F.array(t)))
     return found.withColumn(name, F.array_join(F.flatten(kept), " ")).drop("_forms")
 
 
 # --- keyword tagging ---------------------------------------------------------------
 
-def word_runs(text: str | Column) -> Column:
-    """Longest runs of word characters in the lower-cased text; null text has none."""
-    return F.split(F.lower(F.coalesce(_c(text), F.lit(""))), f"[^{WORD}]+", -1)
+EDGE = "\u0001"
+
+
+def edged(text: str | Column) -> Column:
+    """The lower-cased text with ``EDGE`` on both sides of each run of word characters; null counts as empty.
+
+    A keyword stands in a text as a whole word or phrase just where its edged form is part of the text's, so ``c++``
+    occurs in ``c++ dev`` and ``java`` not in ``javascript``.
+    """
+    plain = F.replace(F.lower(F.coalesce(_c(text), F.lit(""))), F.lit(EDGE), F.lit("\u0002"))
+    return F.regexp_replace(plain, f"[{WORD}]+", f"{EDGE}$0{EDGE}")
+
+
+def edged_words(text: Column) -> Column:
+    """Distinct words of an :func:`edged` text, with the signs between them and ``''``."""
+    return F.array_union(F.array(F.lit("")), F.split(text, EDGE, -1))
 
 
 def keyword_index(keyword_lists: DataFrame) -> DataFrame:
-    """Keywords by the ``word`` that a text must have for them to occur.
+    """Keywords by the ``word`` that a text must have for them to occur: the longest, or ``''`` if there are signs alone.
 
-    That is the keyword's longest word, or ``''`` if it has symbols alone.  Other
-    than single words, keywords have a ``pattern``: no word character may stand
-    before one that starts with a word character, nor after one that ends with
-    one, so ``c++`` occurs in ``c++ dev`` and ``java`` not in ``javascript``.
+    ``phrase`` is the keyword's edged form.
     """
     keyword = F.lower("keyword")
-    longest = F.array_max(F.transform(word_runs("keyword"), lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))
-    exact = F.concat(F.lit(r"\Q"), F.replace(keyword, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    pattern = F.concat(F.when(keyword.rlike(rf"\A[{WORD}]"), rf"(?<![{WORD}])").otherwise(""), exact,
-                       F.when(keyword.rlike(rf"[{WORD}]\z"), rf"(?![{WORD}])").otherwise(""))
-    return keyword_lists.select("dictionary", "label", "priority", keyword.alias("keyword"), longest["word"].alias("word")) \
-        .withColumn("pattern", F.when(F.col("keyword") != F.col("word"), pattern)).distinct()
+    words = F.split(keyword, f"[^{WORD}]+", -1)
+    longest = F.array_max(F.transform(words, lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))
+    return keyword_lists.where("keyword is not null").select(
+        longest["word"].alias("word"), "dictionary", "label", "priority", keyword.alias("keyword"),
+        edged("keyword").alias("phrase"))
 
 
 def with_keywords(df: DataFrame, searches: dict[str, Sequence[str]], keyword_lists: DataFrame,
@@ -109,22 +162,31 @@ def with_keywords(df: DataFrame, searches: dict[str, Sequence[str]], keyword_lis
     ``searches`` says which dictionaries are looked for in which text column.
     Elements have ``dictionary``, ``label``, ``priority`` and ``keyword`` (lower case).
     """
-    texts = list(enumerate(searches))
-    # Words carry the number of their text, so that a dictionary meets only its own.
-    number = F.coalesce(*[F.when(F.col("dictionary").isin(list(searches[text])), F.lit(f"{i} ")) for i, text in texts])
-    index = keyword_index(keyword_lists.where(number.isNotNull())).withColumn("word", F.concat(number, "word"))
-    words = F.flatten(F.array(*[F.transform(F.array_union(F.array(F.lit("")), word_runs(text)),
-                                            lambda w: F.concat(F.lit(f"{i} "), w)) for i, text in texts]))
-    found = look_up(df, words, index, F.collect_set(F.struct("dictionary", "label", "priority", "keyword", "pattern")), name)
-
-    def occurs(k: Column) -> Column:
-        phrase = F.lit(False)
-        for text, dictionaries in searches.items():
-            here = F.contains(F.lower(text), k["keyword"]) & F.regexp_like(F.lower(text), k["pattern"])
-            phrase = F.when(k["dictionary"].isin(list(dictionaries)), here).otherwise(phrase)
-        return k["pattern"].isNull() | F.coalesce(phrase, F.lit(False))
-
-    return found.withColumn(name, F.coalesce(F.filter(name, occurs), F.array()))
+    def keyword(entry: Column) -> Column:
+        return F.struct(*[entry[c].alias(c) for c in ("dictionary", "label", "priority", "keyword")])
+
+    def standing(own: Column, candidates: Column) -> Column:
+        """Those of the keywords that stand in the text as a whole; a single word looked up in the row surely does."""
+        sure = (lambda e: e["word"] == e["keyword"]) if entries else (lambda e: F.lit(False))
+        return F.transform(F.filter(candidates, lambda e: sure(e) | F.contains(own, e["phrase"])), keyword)
+
+    index = keyword_index(keyword_lists.where(F.col("dictionary").isin([d for own in searches.values() for d in own])))
+    words = F.flatten(F.array(*[edged_words(edged(text)) for text in searches]))
+    entries, found, held = in_row(index) or in_row(occurring(index, df, words)), [], "_candidates"
+    if not entries:
+        df = look_up(df, words, index, F.collect_set(F.struct(*index.columns)), held)
+
+    def search(dictionaries: Sequence[str]) -> Callable[[Column], Column]:
+        def found_in(own: Column) -> Column:
+            known = F.flatten(F.filter(F.transform(edged_words(own), entries), lambda rows: F.size(rows) > 0)) if entries \
+                else F.coalesce(held, F.array())
+            return standing(own, F.filter(known, lambda e: e["dictionary"].isin(list(dictionaries))))
+
+        return found_in
+
+    for text, dictionaries in searches.items():
+        found.append(once(edged(text), search(dictionaries)))
+    return df.withColumn(name, F.array_distinct(F.concat(*found))).drop(held)
 
 
 def labels_of(dictionary: str, keywords: str = "keywords") -> Column:

@@ -21,7 +21,7 @@ from mercato.operators.upsert import latest_per_key, merge_batch, read_current
 from mercato.session import scratch_dir
 from mercato.sources.csv import read_csv, write_csv
 from mercato.sources.jdbc import write_jdbc
-from mercato.sources.tables import POSTINGS, read_table
+from mercato.sources.tables import POSTINGS, read_table, spread
 
 TABLE = "postings"
 # Dictionaries searched in the summary alone, and in the summary plus skills.
@@ -39,6 +39,11 @@ def postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
 
 
+def texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings for work on their texts, by all cores even where the table is one small file."""
+    return spread(postings(spark, data_dir))
+
+
 def profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, row count and null count per column of the raw postings."""
     return agg.profile(postings(spark, data_dir))
@@ -78,7 +83,7 @@ def with_summary_tokens(spark: SparkSession, data_dir: str, df: DataFrame) -> Da
 
 
 def summary_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_summary_tokens(spark, data_dir, clean_columns(postings(spark, data_dir))).select("job_link", "summary_tokens")
+    return with_summary_tokens(spark, data_dir, clean_columns(texts(spark, data_dir))).select("job_link", "summary_tokens")
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +94,7 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     a literal bound is planned as a partial top-k before the shuffle, so only
     a few rows per field and task move.
     """
-    df = with_summary_tokens(spark, data_dir, clean_columns(drop_incomplete(postings(spark, data_dir))))
+    df = with_summary_tokens(spark, data_dir, clean_columns(drop_incomplete(texts(spark, data_dir))))
     fields = {"title": "title_clean", "summary": "summary_tokens", "skills": "skills_clean"}
     def labelled(field: str):
         return lambda t: F.struct(F.lit(field).alias("field"), t.alias("term"))
@@ -117,12 +122,8 @@ def combined_text() -> F.Column:
 
 def with_keyword_hits(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
     """Postings with their cleaned text and the array ``keywords`` of all dictionary keywords in it."""
-    base = source if source is not None else postings(spark, data_dir)
+    base = source if source is not None else texts(spark, data_dir)
     df = with_summary_tokens(spark, data_dir, clean_columns(base)).withColumn("_combined", combined_text())
-    # Keywords are looked up by text and joined back: written once, the tokens aren't worked out for both sides.
-    path = scratch_dir(spark, "postings-tokens")
-    df.write.parquet(path)
-    df = spark.read.schema(df.schema).parquet(path)
     return tx.with_keywords(df, {"title_clean": ["job_name"], "summary_tokens": SUMMARY_DICTIONARIES,
                                  "_combined": COMBINED_DICTIONARIES}, read_table(spark, data_dir, "keyword_lists"))
 
@@ -142,7 +143,7 @@ def with_job_name(df: DataFrame, keyword_lists: DataFrame) -> DataFrame:
 
 def job_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """One job name per posting: the title label with most distinct keyword hits."""
-    titles = clean_columns(postings(spark, data_dir)).select("job_link", "title_clean")
+    titles = clean_columns(texts(spark, data_dir)).select("job_link", "title_clean")
     return with_job_name(titles, read_table(spark, data_dir, "keyword_lists")).select("job_link", "job_name")
 
 
@@ -192,10 +193,12 @@ def keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_distinct(F.transform(column, lambda k: F.struct(F.lit(column).alias("text"), k["dictionary"].alias("dictionary"),
                                                                        k["keyword"].alias("hit"))))
 
-    counts = df.select(F.explode(F.concat(hits("clean"), hits("raw"))).alias("h")).groupBy("h.text", "h.dictionary", "h.hit").count()
+    found = df.select(F.explode_outer(F.concat(hits("clean"), hits("raw"))).alias("h"))
+    # One aggregate for both texts, so that Spark tags the postings once for the two joins.
+    counts = found.groupBy("h.dictionary", "h.hit").agg(*[F.count_if(F.col("h.text") == t).alias(t) for t in ("raw", "clean")])
 
     def counted(text: str, name: str) -> DataFrame:
-        return counts.where(F.col("text") == text).select("dictionary", F.col("hit").alias(f"_{text}"), F.col("count").alias(name))
+        return counts.select("dictionary", F.col("hit").alias(f"_{text}"), F.col(text).alias(name))
 
     return (lists.drop("priority").distinct().withColumns({"_raw": plain("keyword"), "_clean": F.lower("keyword")})
             .join(counted("raw", "n_raw"), ["dictionary", "_raw"], "left")
@@ -219,7 +222,7 @@ def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     ``-``-joined text (``No found`` when empty), locations with commas
     turned into ``-`` and quotes removed.
     """
-    return tagged(spark, data_dir, drop_incomplete(postings(spark, data_dir))).select(*enriched_columns())
+    return tagged(spark, data_dir, drop_incomplete(texts(spark, data_dir))).select(*enriched_columns())
 
 
 def enriched_columns() -> list[F.Column]:

@@ -2,12 +2,15 @@
 
 Each table is one Parquet dataset ``<data_dir>/<name>.parquet``.  The
 declared schemas are the agreed shape of the raw feeds; jobs that must reject a
-drifted feed call :func:`read_declared`, which compares the file schema with
-the declared one before any data is read.
+drifted feed call :func:`read_declared`, which compares the schema of every file
+with the declared one before any data is read.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -80,16 +83,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+FEW_SPLITS = 8  # about 1 GB
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """A stored table of a few input splits, dealt to all cores; one of ``FEW_SPLITS`` or more stays where it is.
+
+    For heavy work on the rows of a small file, which one task would otherwise do alone.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < min(cores, FEW_SPLITS) else table
+
+
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet with a declared schema, failing fast on any drift.
+    """Read Parquet with a declared schema, failing before any row is read if one of its files has another.
 
-    Only the file footers are consulted for the check, so it costs no scan.
+    Only the file footers are read, several at a time.
     """
-    found = spark.read.parquet(path).schema
-    if _shape(found) != _shape(schema):
-        raise SchemaMismatch(f"{path}: expected {_shape(schema)}, found {_shape(found)}")
+    def found(file: str) -> list[tuple[str, str]]:
+        return _shape(spark.read.parquet(file).schema)
+
+    files = [unquote(file) for file in spark.read.parquet(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        for file, shape in zip(files, pool.map(found, files)):
+            if shape != _shape(schema):
+                raise SchemaMismatch(f"{file}: expected {_shape(schema)}, found {shape}")
     return spark.read.schema(schema).parquet(path)

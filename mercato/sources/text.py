@@ -80,8 +80,9 @@ def read_key_values(spark: SparkSession, path: str, key_schema: T.StructType,
                     value_schema: T.StructType) -> DataFrame:
     """Read key/value text back into typed columns."""
     lines = spark.read.text(path)
-    key_part = F.regexp_extract(F.col("value"), r"^(.*)\t([^\t]*)$", 1)
-    value_part = F.regexp_extract(F.col("value"), r"^(.*)\t([^\t]*)$", 2)
+    # The last tab parts key and value, whatever other characters the key holds.
+    value_part = F.substring_index("value", "\t", -1)
+    key_part = F.left("value", F.length("value") - F.length(value_part) - 1)
     key_ddl = _ddl(key_schema)
     value_ddl = _ddl(value_schema)
     parsed = lines.select(

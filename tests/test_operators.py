@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.operators import aggregates as agg
 from mercato.operators import text as tx
@@ -64,7 +65,9 @@ def _python_tags(text, dictionary):
     return sorted(out)
 
 
-def test_tagging_matches_python_regex(spark):
+@pytest.mark.parametrize("in_row", [100_000, 1])
+def test_tagging_matches_python_regex(spark, monkeypatch, in_row):
+    monkeypatch.setattr(tx, "IN_ROW", in_row)
     # Made-up dictionary and texts, with symbols, phrases and near misses.
     dictionary = [("C++", 1, "c++"), ("C#", 2, "c#"), ("C", 3, "c"), ("Java", 4, "java"),
                   ("ML", 5, "machine learning"), ("CI", 6, "ci/cd"), ("Go", 7, "go"), ("Java", 4, "jvm")]
@@ -97,7 +100,20 @@ def test_keywords_respect_letters_of_other_scripts_and_odd_symbols(spark):
     assert dict(map(tuple, got)) == {"español ++": ["++"], "ol, ünal": ["ol", "Ünal"], r"x a\Eb": [r"a\Eb"], None: []}
 
 
-def test_word_lists_and_dictionaries_of_any_size(spark):
+@pytest.mark.parametrize("in_row", [100_000, 1])
+def test_each_text_is_searched_for_its_own_dictionaries(spark, monkeypatch, in_row):
+    monkeypatch.setattr(tx, "IN_ROW", in_row)
+    rows = spark.createDataFrame([("a", "go", 1, "go"), ("b", "sql", 1, "sql"), ("b", "go", 2, "go"), ("b", "go", 2, "go")],
+                                 "dictionary string, label string, priority int, keyword string")
+    df = spark.createDataFrame([("go sql", "sql"), ("sql", "go"), (None, None)], "title string, text string")
+    got = tx.with_keywords(df, {"title": ["a"], "text": ["b"]}, rows).select("title", tx.labels_of("a"), tx.labels_of("b"), F.size("keywords"))
+    assert sorted([(r[1], r[2], r[3]) for r in got.collect()]) == [([], [], 0), ([], ["go"], 1), (["go"], ["sql"], 2)]
+
+
+@pytest.mark.parametrize("in_row", [100_000, 5, 1])
+def test_word_lists_and_dictionaries_of_any_size(spark, monkeypatch, in_row):
+    """Looked up in the row, in the row after a cut to the words that occur, and by a join."""
+    monkeypatch.setattr(tx, "IN_ROW", in_row)
     many = spark.range(50_000)
     lemmas = many.selectExpr("concat('form', id) AS form", "concat('lemma', id) AS lemma")
     stops = many.selectExpr("concat('stop', id) AS word")

@@ -5,6 +5,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.plans import jobs as J
@@ -80,6 +81,18 @@ def test_declared_schema_rejects_drift(spark, tmp_out):
         read_declared(spark, path, PURCHASES)
 
 
+@pytest.mark.parametrize("drifted", ["id AS txn_id", "more", "price"])
+def test_one_drifted_file_is_found(spark, tmp_out, drifted):
+    path = os.path.join(tmp_out, "with space.parquet")
+    empty = spark.createDataFrame([], PURCHASES)
+    empty.repartition(1).write.parquet(path)
+    assert read_declared(spark, path, PURCHASES).count() == 0
+    other = spark.range(1).selectExpr(drifted) if drifted.startswith("id") else empty.withColumn(drifted, F.lit(1.5))
+    other.repartition(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_declared(spark, path, PURCHASES)
+
+
 def test_movies_ingest_job(spark, sf_dir, tmp_out):
     n = M.run_ingest(spark, f"{sf_dir}/movies.parquet", f"{tmp_out}/movies")
     assert n == M.ingest(spark, sf_dir).count()
@@ -171,7 +184,7 @@ def test_key_values_keep_all_characters(spark, tmp_out):
     from mercato.sources.text import read_key_values, write_key_values
 
     # Made-up keys with everything that lines and fields are cut at.
-    keys = ["Gre\nece", "a\tb", "back\\slash", "\\n", "\\N", "\\s", ' "quoted", ', "", "cr\r\n", None]
+    keys = ["Gre\nece", "a\tb", "back\\slash", "\\n", "\\N", "\\s", ' "quoted", ', "", "cr\r\n", "a\x85b", "a\u2028b\u2029", "\x0b\x0c", None]
     rows = [(k, v, i) for i, (k, v) in enumerate(zip(keys, reversed(keys)))]
     write_key_values(spark.createDataFrame(rows, "k string, v string, n int"), ["k"], ["v", "n"], f"{tmp_out}/kv")
     got = read_key_values(spark, f"{tmp_out}/kv", T.StructType().add("k", "string"),
