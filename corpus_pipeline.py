@@ -6,6 +6,7 @@ is written and read again, so that no stage repeats the work of another.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +20,37 @@ from mercato.llm.tokens import tokenizer_file
 from mercato.sources.tables import read_table
 
 
+SMALL = 2_000_000  # row keys that every task may receive
+
+
 def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
-    """Staged documents with a key for each row as the last column, and its name; ids can repeat or be null."""
+    """Documents with a key for each row as the last column, and its name; ids can repeat or be null.
+
+    A stored row is known by its file and its place there, so documents needn't be copied to number them.
+    """
     key = "_".join([*docs.columns, "row"])
-    return staged(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:  # not straight from files
+        docs = staged(docs, "documents")
+    files = docs.select("_metadata.file_path").distinct().coalesce(1).select("file_path", F.monotonically_increasing_id().alias("file"))
+    files = staged(files, "document-files")
+    numbered = docs.select("*", F.col("_metadata.file_path").alias(f"{key}_path"), F.col("_metadata.row_index").alias(f"{key}_place"))
+    number = F.shiftleft("file", 40) + F.col(f"{key}_place")  # a file holds fewer than 2**40 rows
+    return numbered.join(F.broadcast(files), F.col(f"{key}_path") == files["file_path"]).select(*docs.columns, number.alias(key)), key
 
 
 def first_of_each(docs: DataFrame, key: str, groups: DataFrame) -> DataFrame:
-    """One row of each group in ``groups(row, group)``: that with the smallest ``doc_id``, then the smallest key."""
+    """One row of each group in ``groups(row, group)``: that with the smallest ``doc_id``, then the smallest key.
+
+    The keys of the others are written first.  Their number is then known, and as long as it is small, texts stay where they are.
+    """
     ids = docs.select(F.col(key).alias("row"), "doc_id")
     members = staged(groups.join(ids, "row"), "group-members")
     first = members.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first"))
-    dropped = members.select("row").join(first.select("first.row"), "row", "left_anti")
+    dropped = staged(members.select("row").join(first.select("first.row"), "row", "left_anti"), "dropped-rows")
+    if dropped.count() <= SMALL:
+        dropped = F.broadcast(dropped)
     return docs.join(dropped, docs[key] == dropped["row"], "left_anti").drop(key)
 
 
