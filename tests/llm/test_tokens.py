@@ -34,6 +34,29 @@ def test_remembered_pieces_give_the_library_s_ids(name, monkeypatch):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, text[:50]
 
 
+def test_tokens_stay_apart_where_merging_their_bytes_says_so():
+    bpe, rnd = ByteBpe(tokens.tokenizer_file(BYTES)), random.Random(3)
+
+    def merged(data):
+        ids = [bpe.ids[data[k: k + 1]] for k in range(len(data))]
+        while ranks := [(bpe.merged[p], k) for k, p in enumerate(zip(ids, ids[1:])) if p in bpe.merged]:
+            at = min(ranks)[1]
+            ids[at: at + 2] = [bpe.ids[bpe.bytes[ids[at]] + bpe.bytes[ids[at + 1]]]]
+        return ids
+
+    short = [k for t, k in bpe.ids.items() if len(t) < 4]
+    for left, right in zip(rnd.choices(short, k=20_000), rnd.choices(list(bpe.ids.values()), k=20_000)):
+        assert bpe.apart(left, right) == (merged(bpe.bytes[left] + bpe.bytes[right]) == [left, right])
+        assert bpe.apart(left, left) == (merged(bpe.bytes[left] * 2) == [left, left])
+
+
+def test_rows_that_repeat_an_id_are_encoded_each(spark):
+    docs = documents(spark, ["one text", "another text", None]).selectExpr("nullif(doc_id % 2, 1) doc_id", "text")
+    vocabulary = tokens.tokenizer_file(BYTES)
+    decoded = decode_documents(encode_documents(docs, vocabulary), vocabulary).collect()
+    assert sorted((r.doc_id is None, r.decoded) for r in decoded) == [(False, ""), (False, "one text"), (True, "another text")]
+
+
 def test_trie_encoding_and_decoding_agree_with_the_library():
     bpe, texts = ByteBpe(tokens.tokenizer_file(BYTES)), mixed_texts()
     tokenizer = Tokenizer.from_str(tokens.tokenizer_file(BYTES))
