@@ -51,7 +51,7 @@ def windows(url: Column) -> Column:
     """Every character of a URL with the ``ORDER`` before it, over a small alphabet."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(url), r"[0-9]", "0"), r"[^!-~]", "~")
     padded = F.concat(F.lit(" " * ORDER), plain)
-    return F.transform(F.sequence(F.lit(1), F.length(plain)), lambda i: F.substring(padded, i, F.lit(ORDER + 1)))
+    return F.regexp_extract_all(padded, F.lit(f"(?=(.{{{ORDER + 1}}}))"), F.lit(1))
 
 
 def window_ratios(counts: DataFrame) -> DataFrame:
@@ -108,12 +108,16 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFr
     pages = pages.select("page_id", "url").select("page_id", "url", host.alias("host"), path.alias("path"))
     pages = pages.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     verdict, held_out = F.col("found.verdict"), F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    urls = pages.where("url != ''").groupBy("url").agg(F.first("found").alias("found"))
-    places = urls.select("url", verdict.alias("verdict"), held_out.alias("held_out"), F.explode(windows(F.col("url"))).alias("window"))
+    urls = pages.where("url != ''").groupBy("url").agg(F.first(verdict).alias("verdict"))
+    # Distinct URLs are small beside their windows, so they are dealt to all tasks first; windows then carry a number only.
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    urls = staged(urls.select(F.monotonically_increasing_id().alias("number"), "*", held_out.alias("held_out")), "urls")
+    places = (urls.repartition(tasks, "number").select("number", "verdict", "held_out", windows(F.col("url")).alias("windows"))
+              .select("number", "verdict", "held_out", F.explode("windows").alias("window")))
     learnt = lambda side: F.count_if((F.col("verdict") == side) & ~F.col("held_out"))
     counts = staged(places.groupBy("window").agg(learnt("allow").alias("allowed"), learnt("block").alias("blocked")), "url-windows")
-    scores = (places.select("url", "window").join(window_ratios(counts), "window")
-              .groupBy("url").agg(F.avg("ratio").alias("score")))
+    scores = (places.select("number", "window").join(window_ratios(counts), "window")
+              .groupBy("number").agg(F.avg("ratio").alias("score")).join(urls, "number").select("url", "score"))
     judged = staged(pages.join(scores, "url", "left").withColumn("held_out", held_out), "url-scores")
     examples = judged.where("held_out and score is not null and found is not null").select("score", verdict.alias("verdict"))
     by_model = F.when(F.col("score") < F.col("threshold"), "block").otherwise("allow")

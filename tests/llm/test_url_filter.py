@@ -1,6 +1,11 @@
 import math
+import re
+from collections import Counter
 
-from mercato.llm.url_filter import judge
+import pytest
+import xxhash
+
+from mercato.llm.url_filter import ALPHABET, ORDER, judge
 
 
 def verdicts(spark, urls):
@@ -34,6 +39,47 @@ def test_model_judges_by_spelling(spark):
     assert all(math.isfinite(r.score) for r in found.values())
 
 
+def plain_scores(urls, sides):
+    """Mean log ratio per character of each URL by a plain recursive model, for URLs with their rule's verdict or None."""
+    def places(url):
+        text = " " * ORDER + re.sub("[^!-~]", "~", re.sub("[0-9]", "0", url.lower()))
+        return [text[k: k + ORDER + 1] for k in range(len(text) - ORDER)]
+
+    counts = {"allow": Counter(), "block": Counter()}
+    for url, side in zip(urls, sides):
+        if side and not held_out(url):
+            for place in places(url):
+                for k in range(ORDER + 1):
+                    counts[side][place[-k - 1:]] += 1
+                    counts[side]["after", place[-k - 1:-1]] += 1
+
+    def probability(side, gram):
+        below = probability(side, gram[1:]) if len(gram) > 1 else 1 / ALPHABET
+        return (counts[side][gram] + 5 * below) / (counts[side]["after", gram[:-1]] + 5)
+
+    ratio = lambda place: math.log(probability("allow", place) / probability("block", place))
+    return [sum(map(ratio, places(url))) / len(places(url)) for url in urls]
+
+
+def held_out(url):
+    digest = xxhash.xxh64(url.encode(), seed=42).intdigest()
+    return (digest - (digest >> 63 << 64)) % 5 == 0
+
+
+def test_scores_are_those_of_a_plain_markov_model(spark):
+    urls = [f"https://news{k}.site.com/Weather/{k * k}" for k in range(30)]
+    urls += [f"https://bets{k}.site.net/es/casino-{k}" for k in range(30)] + ["https://b\u00e9ts.org/\U0001F600?x", "x"]
+    found = verdicts(spark, urls + urls[:1])
+    for k, score in enumerate(plain_scores(urls, ["allow"] * 30 + ["block"] * 30 + [None] * 2)):
+        assert found[k].score == pytest.approx(score, abs=1e-9)
+    assert found[len(urls)].score == found[0].score
+
+
+def test_a_very_long_url_is_judged(spark):
+    found = verdicts(spark, ["https://a.org/" + "weather-" * 125_000, "https://a.com/weather", "https://a.net/es/casino"])
+    assert found[0].verdict == "allow" and math.isfinite(found[0].score)
+
+
 def test_without_examples_all_is_allowed(spark):
     assert {r.verdict for r in verdicts(spark, ["x://a.org/", "x://b.org/", "x://b.org/"]).values()} == {"allow"}
     assert verdicts(spark, []) == {}
