@@ -5,14 +5,17 @@ too, if the two keep turning up in the same documents.  How much it reveals is m
 on all different texts: the pointwise mutual information of word and entity, as a share of the
 information that the entity itself carries.  At 1 the word occurs with that
 entity alone.  Words beyond a threshold are masked in every text
-that holds the entity.
+that holds the entity.  Edits of one text prove no more than the text itself:
+word and entity must meet in several texts that differ in most of their words.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +33,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"\w+")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
-TEXTS = 3  # different texts in which a word and an entity must meet, so that copies prove nothing
+TEXTS = 3  # different texts in which a word and an entity must meet, so that copies and edits prove nothing
+SHINGLE = 5  # words in a row by which edits of a text are known
+SKETCH = 12  # least shingle hashes of each text; two edits share most of them
 DISCLOSED = 0.9  # share of an entity's information that a word may reveal
 BROADCAST_ROWS = 200_000  # larger tables of words are joined by a shuffle
 
@@ -106,8 +111,27 @@ def distinct_words(text: str, spans: list[Span]) -> list[str]:
     return sorted({w.lower() for w in found})
 
 
+def sketch(text: str, spans: list[Span]) -> list[int] | None:
+    """The least hash of all runs of ``SHINGLE`` words outside the spans, under each of ``SKETCH`` hash functions.
+
+    Texts with fewer words have none: too little stands in them to tell an edit from another text.
+    """
+    words = np.array([crc32(w[0].lower().encode()) for w in free_words(text, spans)], "u8")
+    runs = len(words) - SHINGLE + 1
+    if runs < 1:
+        return None
+    mixed = np.zeros(runs, "u8")
+    for k in range(SHINGLE):
+        mixed = (mixed ^ words[k: k + runs]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return [int((mixed * np.uint64(2 * k + 1) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(1)).min()) for k in range(SKETCH)]
+
+
 def contents(docs: DataFrame, with_entity: bool) -> DataFrame:
-    """``(text_key, entities, words)``: what each text holds, of all texts or only of those with an entity."""
+    """``(text_key, entities, words, sketch)``: what each text holds, of all texts or only of those with an entity.
+
+    Only texts with an entity have a sketch.
+    """
 
     def value(text: str, start: int, kind: int, end: int) -> str:
         found = text[start:end].lower() if kind == 0 else NOT_DIGIT.sub("." if kind == 1 else "", text[start:end])
@@ -116,14 +140,29 @@ def contents(docs: DataFrame, with_entity: bool) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, 256) for at in range(0, len(batch), 256)):
-                rows = [(key, sorted({value(text, *s) for s in spans}), distinct_words(text, spans))
+                rows = [(key, sorted({value(text, *s) for s in spans}), distinct_words(text, spans), sketch(text, spans) if spans else None)
                         for key, text in zip(*(c.to_pylist() for c in part.columns)) if (spans := entities(text)) or not with_entity]
-                types = (pa.int64(), pa.list_(pa.string()), pa.list_(pa.string()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 3, types)],
-                                                 names=["text_key", "entities", "words"])
+                types = (pa.int64(), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4, types)],
+                                                 names=["text_key", "entities", "words", "sketch"])
 
     texts = docs.where("text is not null").select(text_key().alias("text_key"), "text")
-    return texts.mapInArrow(found, "text_key long, entities array<string>, words array<string>")
+    return texts.mapInArrow(found, "text_key long, entities array<string>, words array<string>, sketch array<long>")
+
+
+def originals(texts: DataFrame) -> DataFrame:
+    """``(text_key, original)``: one text of each group of edits that hold the same entities.
+
+    Two edits differ in some of their least hashes at most.  Texts that agree in the first two are
+    reduced to one, those that are left by the next two, and so on; this leaves a single one even
+    of many edits, while most texts that only share a passage remain.
+    """
+    left = texts.select("text_key", F.xxhash64("entities").alias("held"), "sketch")
+    for k in range(0, SKETCH, 2):
+        alike = F.coalesce(F.slice("sketch", k + 1, 2), F.array("text_key"))
+        left = (left.groupBy("held", alike.alias("alike")).agg(F.min_by(F.struct("text_key", "sketch"), "text_key").alias("one"))
+                .select("one.text_key", "held", "one.sketch"))
+    return left.select("text_key", F.lit(True).alias("original"))
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -141,15 +180,18 @@ def disclosed() -> Column:
 def disclosing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``(entity, term)``: words that reveal an entity, measured on all different texts."""
     total = docs.agg(F.count_distinct(text_key()).alias("n")).scalar()
+    texts = texts.join(sized(staged(originals(texts), "original-texts")), "text_key", "left")
+    different = F.count("original") >= TEXTS
     # An entity in fewer texts cannot meet any word often enough.
-    present = (texts.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
-               .where(F.col("with_entity") >= TEXTS))
+    present = (texts.select(F.explode("entities").alias("entity"), "original").groupBy("entity")
+               .agg(F.count("*").alias("with_entity"), different.alias("often")).where("often").drop("often"))
     present = sized(staged(present, "entities"))
     # A word occurs in at least the texts that hold it and any entity.
     nearby = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    together = (texts.select(F.explode("entities").alias("entity"), "words").join(present, "entity")
-                .select("entity", "with_entity", F.explode("words").alias("term"))
-                .groupBy("entity", "with_entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= TEXTS)
+    together = (texts.select(F.explode("entities").alias("entity"), "words", "original").join(present, "entity")
+                .select("entity", "with_entity", "original", F.explode("words").alias("term"))
+                .groupBy("entity", "with_entity", "term").agg(F.count("*").alias("both"), different.alias("often"))
+                .where("often").drop("often")
                 .join(nearby, "term").withColumn("n", total))
     together = staged(together.where(disclosed() >= DISCLOSED).drop("with_term"), "entity-terms")
     terms = sized(staged(together.select("term").distinct(), "terms"))
@@ -161,7 +203,7 @@ def disclosing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
 def with_terms(docs: DataFrame, column: str) -> DataFrame:
     """Documents with the words to mask in each, as one more column; null where there are none."""
     texts = (contents(docs, with_entity=True).groupBy("text_key")
-             .agg(F.array_distinct(F.flatten(F.collect_set("entities"))).alias("entities"), F.first("words").alias("words")))
+             .agg(F.array_distinct(F.flatten(F.collect_set("entities"))).alias("entities"), F.first("words").alias("words"), F.first("sketch").alias("sketch")))
     texts = staged(texts, "entity-texts")
     revealing = sized(staged(disclosing_terms(docs.select("text"), texts), "revealing-terms"))
     chosen = (texts.select("text_key", "words", F.explode("entities").alias("entity"))

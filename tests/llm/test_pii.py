@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from rows import documents, odd_texts
 
 from mercato.llm.pii import entities, find_personal_data, luhn, without_personal_data
@@ -62,6 +63,25 @@ def test_copies_prove_nothing(spark):
     assert {s.kind for row in spans for s in row} == {"email"}
 
 
+@pytest.mark.parametrize("edits", [3, 50])
+def test_edits_of_an_article_keep_its_words(spark, edits):
+    rnd = random.Random(edits)
+    fill = lambda n: ["".join(rnd.choices("abcdefgh", k=2)) for _ in range(n)]
+    article = [f"subject{k}" for k in range(60)] + fill(60)
+    rnd.shuffle(article)
+    texts = []
+    for _ in range(edits):
+        words = list(article)
+        for at in rnd.sample(range(len(words)), 2):
+            words[at] = rnd.choice(fill(3))
+        texts.append(" ".join(words) + " desk@news.test")
+    names = [" ".join(fill(60)) + " regards, Zorblatt zorb@mail.test" for _ in range(6)]
+    others = [" ".join(fill(40)) for _ in range(200)]
+    rows = {r.doc_id: r.spans for r in find_personal_data(documents(spark, texts + names + others)).collect()}
+    assert all([s.kind for s in rows[k]] == ["email"] for k in range(edits))
+    assert all("Zorblatt" in {names[k][s.start:s.end] for s in rows[edits + k]} for k in range(6))
+
+
 def test_a_name_in_a_fixed_signature_is_masked(spark):
     rnd = random.Random(10)
     fill = lambda: " ".join("".join(rnd.choices("abcdefgh", k=2)) for _ in range(40))
