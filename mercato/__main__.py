@@ -30,6 +30,11 @@ def _jobs():
         "postings-enrich": lambda s, a: postings.run_enrich(
             s, a.input, a.output, a.jdbc_url, a.jdbc_table, os.environ.get(a.jdbc_user_env or "", None),
             os.environ.get(a.jdbc_password_env or "", None)),
+        "postings-load": lambda s, a: postings.load_jobs(
+            s, a.input, a.jdbc_url, a.jdbc_table, os.environ.get(a.jdbc_user_env or "", None),
+            os.environ.get(a.jdbc_password_env or "", None), a.output).count(),
+        "purchases-history": lambda s, a: purchases.history(s, a.input, a.output, a.batch_id).count(),
+        "text-search-index": lambda s, a: text.search_index(s, a.input, a.output).count(),
         "postings-upsert-csv": lambda s, a: postings.run_upsert_csv(s, a.input, a.output, a.batch_id).count(),
         "text-word-count": lambda s, a: text.run_word_count(s, a.input, a.output),
     }
@@ -43,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="output location")
     parser.add_argument("--work", default=None, help="folder for intermediate hand-over files")
     parser.add_argument("--batch-id", type=int, default=None, help="delivery batch id for merges; made from the rows if not given")
-    parser.add_argument("--jdbc-url", default=None, help="database URL for postings-enrich")
+    parser.add_argument("--jdbc-url", default=None, help="database URL for postings-enrich and postings-load")
     parser.add_argument("--jdbc-table", default="job_tags")
     parser.add_argument("--jdbc-user-env", default=None, help="environment variable holding the user")
     parser.add_argument("--jdbc-password-env", default=None, help="environment variable holding the password")

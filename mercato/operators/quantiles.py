@@ -2,11 +2,9 @@
 
 Exact quantiles never hold a whole group in one aggregation buffer.  Values
 are first compressed to ``(group, value, count)`` with a partially
-aggregated group-by, so repeated values cost nothing; a running count over
-each group's distinct values, in value order, then locates every wanted
-rank.  The running count is split into value ranges that are counted in
-parallel (see :func:`_running_counts`), and each piece is a sort-based window
-that spills to disk rather than running out of memory.
+aggregated group-by, so repeated values cost nothing, and each group is cut
+into value ranges.  The ranges' totals tell which of them hold a wanted
+rank; only those are sorted, the others are never moved.
 
 Approximate quantiles use Spark's ``percentile_approx`` (a mergeable
 Greenwald-Khanna summary), whose rank error is at most ``1/accuracy`` of
@@ -15,14 +13,15 @@ the group size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Value ranges per group for the running counts; a group's distinct values
-# are split into about this many ranges that are counted in parallel.
+# Value ranges that each group's distinct values are split into.
 RANGES = 64
 
 
@@ -43,44 +42,51 @@ def _attach_single_row(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.select("*", *[right.select(c).scalar().alias(c) for c in right.columns])
 
 
-def _running_counts(df: DataFrame, value: str, by: Sequence[str], ranges: int | None = None) -> DataFrame:
-    """Distinct values per group with ``_c`` (their count), ``_cum`` (count
-    of values <= it in the group) and ``_n`` (group size).
+def _in_ranges(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Distinct values per group with their count ``_c`` and value range ``_b``, and the ranges.
 
-    1. Compress to (group, value, count) with a partial aggregate.
-    2. Cut each group's distinct values into ``ranges`` value ranges at
-       approximate quantiles (a small mergeable sketch per group).
-    3. Running counts inside each (group, range) run in parallel; a prefix
-       sum over the few range totals per group gives each range's offset.
-    So a group holding most rows is still spread over ``ranges`` tasks.
+    A range has ``_bt`` rows of its group's ``_n``, and ``_off`` rows lie below it.  Ranges are cut
+    at approximate quantiles of the distinct values, so a group holding most rows is spread evenly.
     """
-    by = list(by)
-    ranges = RANGES if ranges is None else ranges
-    vals = df.where(F.col(value).isNotNull())
-    counts = vals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    if ranges <= 1:
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    if RANGES <= 1:
         keyed = counts.withColumn("_b", F.lit(0))
     else:
-        probs = [i / ranges for i in range(1, ranges)]
-        # Cut at quantiles of the distinct values: window work is per distinct
-        # value, and the compressed rows are already at hand (no second scan).
-        cuts = counts.groupBy(*by).agg(F.percentile_approx(value, probs, 10_000).alias("_cuts"))
+        cuts = counts.groupBy(*by).agg(F.percentile_approx(value, [i / RANGES for i in range(1, RANGES)], 10_000).alias("_cuts"))
         keyed = _join_on(counts, cuts, by) \
             .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
-    totals = keyed.groupBy(*by, "_b").agg(F.sum("_c").alias("_bt"))
-    per_group = Window.partitionBy(*by)
-    offsets = (totals.withColumn("_off", F.coalesce(F.sum("_bt").over(
-        per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("_n", F.sum("_bt").over(per_group)).drop("_bt"))
-    in_range = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    local = keyed.withColumn("_local", F.sum("_c").over(in_range))
-    return (_join_on(local, offsets, [*by, "_b"])
-            .withColumn("_cum", F.col("_off") + F.col("_local")).drop("_off", "_local", "_b"))
+    group = Window.partitionBy(*by)
+    through = F.sum("_bt").over(group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
+    ranges = keyed.groupBy(*by, "_b").agg(F.sum("_c").alias("_bt")) \
+        .select("*", (through - F.col("_bt")).alias("_off"), F.sum("_bt").over(group).alias("_n"))
+    return keyed, ranges
 
 
-def _value_at_rank(value: str, rank) -> F.Column:
-    """Smallest value whose running count reaches ``rank`` (1-based)."""
-    return F.min(F.when(F.col("_cum") >= rank, F.col(value)))
+def _counted(keyed: DataFrame, ranges: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Values of the given ranges with ``_cum``, the number of values up to them in the whole group."""
+    own = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return _join_on(keyed, ranges, [*by, "_b"]).withColumn("_cum", F.col("_off") + F.sum("_c").over(own))
+
+
+def competition_rank(df: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: 1 plus the number of rows of the group with a greater ``value``, which must not be null.
+
+    Equal values share a rank.  Unlike a window over the group, this spreads a large group over many tasks.
+    """
+    ranks = _counted(*_in_ranges(df, value, by), value, by).select(*by, value, (F.col("_n") - F.col("_cum") + 1).alias(name))
+    return _join_on(df, ranks, [*by, value])
+
+
+def _values_at(df: DataFrame, value: str, by: Sequence[str], ranks: Sequence[Callable[[Column], Column]]) -> tuple[DataFrame, list[Column]]:
+    """Grouped rows and, for each of ``ranks``, the aggregate that gives the value there.
+
+    A rank is worked out from the group's size and counted from 1.
+    """
+    keyed, ranges = _in_ranges(df, value, by)
+    wanted = [rank(F.col("_n")) for rank in ranks]
+    holds = [(rank > F.col("_off")) & (rank <= F.col("_off") + F.col("_bt")) for rank in wanted]
+    found = _counted(keyed, ranges.where(reduce(or_, holds)), value, by)
+    return found.groupBy(*by), [F.min(F.when(F.col("_cum") >= rank, F.col(value))) for rank in wanted]
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
@@ -88,19 +94,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     """Discrete quantiles: for each p, the smallest value v such that at
     least ``p * n`` of the group's values are ``<= v``.  Never interpolated."""
     names = list(names or [f"p{int(round(p * 100))}" for p in probs])
-    runs = _running_counts(df, value, by)
-    aggs = [_value_at_rank(value, F.greatest(F.ceil(F.lit(p) * F.col("_n")), F.lit(1))).alias(name)
-            for p, name in zip(probs, names)]
-    return runs.groupBy(*by).agg(*aggs)
+    groups, values = _values_at(df, value, by, [lambda n, p=p: F.greatest(F.ceil(F.lit(p) * n), F.lit(1)) for p in probs])
+    return groups.agg(*[v.alias(name) for v, name in zip(values, names)])
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median") -> DataFrame:
     """Middle value, or the mean of the two middle values when the count is even."""
-    runs = _running_counts(df, value, by)
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    return runs.groupBy(*by).agg(
-        ((_value_at_rank(value, lo) + _value_at_rank(value, hi)) / 2).cast("double").alias(name))
+    groups, (low, high) = _values_at(df, value, by, [lambda n: F.floor((n + 1) / 2), lambda n: F.ceil((n + 1) / 2)])
+    return groups.agg(((low + high) / 2).cast("double").alias(name))
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from mercato.functions.columns import split_list, year_of, year_text
 from mercato.operators import aggregates as agg
 from mercato.operators import kmeans as km
-from mercato.operators.quantiles import approx_quantiles, exact_median, exact_quantiles
+from mercato.operators.quantiles import approx_quantiles, competition_rank, exact_median, exact_quantiles
 from mercato.operators.regression import linear_fit, threshold_fit
 from mercato.session import scratch_dir
 from mercato.sources.tables import MOVIES, read_declared, read_table, table_path
@@ -235,3 +235,25 @@ def top_rated(spark: SparkSession, data_dir: str, k: int = 250, share: float = 0
            .where(F.col("weighted_rating").isNotNull()).orderBy(F.desc("weighted_rating"), "movie_id").limit(k))
     position = F.row_number().over(Window.orderBy(F.desc("weighted_rating"), "movie_id"))  # over k rows
     return top.select(position.alias("position"), "movie_id", "title", "vote_average", "vote_count", "weighted_rating")
+
+
+# --- box office -------------------------------------------------------------------
+
+def studio_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production companies by the revenue of each year: market share, position and position in the year before.
+
+    A movie counts once however often it is listed: its greatest revenue, then latest year, then
+    first company.  Equal revenues share a position.  Company names are exact text.
+    """
+    year = year_of("release_date")
+    listed = movies(spark, data_dir).where((F.col("revenue") > 0) & F.col("company").isNotNull() & year.isNotNull())
+    best = F.min(F.struct((-F.col("revenue")).alias("lost"), (-year).alias("ago"), "company"))
+    sales = listed.groupBy("movie_id").agg(best.alias("m")).groupBy((-F.col("m.ago")).alias("year"), "m.company").agg(
+        F.count("*").alias("n_movies"), F.sum(-F.col("m.lost")).alias("revenue"))
+    market = sales.groupBy("year").agg(F.sum("revenue").alias("_market"))
+    ranked = competition_rank(sales, "revenue", ["year"], "position").join(market, "year")
+    # A company has one row for each year, so these windows stay small.
+    own = Window.partitionBy("company").orderBy("year")
+    before = F.when(F.lag("year").over(own) == F.col("year") - 1, F.lag("position").over(own))
+    return ranked.select("year", "company", "n_movies", "revenue", (F.col("revenue") / F.col("_market")).alias("share"),
+                         F.col("position").cast("int").alias("position"), before.cast("int").alias("position_before"))

@@ -125,3 +125,14 @@ SELECT row_number() OVER (ORDER BY weighted_rating DESC, movie_id) AS position,
        weighted_rating
 FROM w WHERE weighted_rating IS NOT NULL ORDER BY position LIMIT 250
 """
+
+STUDIO_RANKING = """
+WITH listed AS (SELECT *, CAST(split_part(release_date, '-', 1) AS INT) AS year FROM movies
+                WHERE revenue > 0 AND company IS NOT NULL AND regexp_full_match(split_part(release_date, '-', 1), '[0-9]{4}')),
+     once AS (SELECT * FROM listed
+              QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY revenue DESC, year DESC, company) = 1),
+     sales AS (SELECT year, company, count(*) AS n_movies, sum(revenue) AS revenue FROM once GROUP BY ALL),
+     ranked AS (SELECT *, revenue / sum(revenue) OVER (PARTITION BY year) AS share,
+                       rank() OVER (PARTITION BY year ORDER BY revenue DESC) AS position FROM sales)
+SELECT r.*, b.position AS position_before FROM ranked r LEFT JOIN ranked b ON b.company = r.company AND b.year = r.year - 1
+"""

@@ -18,9 +18,10 @@ from mercato.functions.columns import LETTERS, SKILL_CHARS, clean_text
 from mercato.operators import aggregates as agg
 from mercato.operators import text as tx
 from mercato.operators.upsert import latest_per_key, merge_batch, read_current
+from mercato.plans.jobs import with_features
 from mercato.session import scratch_dir
 from mercato.sources.csv import read_csv, write_csv
-from mercato.sources.jdbc import write_jdbc
+from mercato.sources.jdbc import write_jdbc, write_load_script
 from mercato.sources.tables import POSTINGS, read_table, spread
 
 TABLE = "postings"
@@ -207,6 +208,18 @@ def keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("n_clean", F.lit(0)).alias("n_clean")))
 
 
+def unlisted_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills that postings list but no tag dictionary knows, with the number of postings that list them.
+
+    A skill is known if any keyword, those for job names aside, stands in it as a whole word or phrase.
+    """
+    skills = F.transform(F.split("job_skills", ","), lambda part: clean_text(part, SKILL_CHARS))
+    listed = postings(spark, data_dir).select(F.explode(skills).alias("skill"), "job_link").where("skill <> ''")
+    counts = listed.distinct().groupBy("skill").agg(F.count("*").alias("n"))
+    tags = read_table(spark, data_dir, "keyword_lists").where("dictionary <> 'job_name'").withColumn("dictionary", F.lit("tags"))
+    return tx.with_keywords(counts, {"skill": ["tags"]}, tags).where(F.size("keywords") == 0).drop("keywords")
+
+
 # --- whole enrichment ----------------------------------------------------------------
 
 def _joined(col: str) -> F.Column:
@@ -253,6 +266,34 @@ def enrich_rows(spark: SparkSession, data_dir: str, csv_path: str | None = None)
     return read_csv(spark, path, schema=rows.schema)
 
 
+def load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`enrich_rows` as a database wants them: with a key, and with tag counts and codes as numbers.
+
+    ``job_id`` is a hash of ``job_link`` alone, so a posting keeps it from load to load.  Should two
+    links ever share one, the job fails before anything is loaded.
+    """
+    rows = with_features(enrich_rows(spark, data_dir)).select(F.xxhash64("job_link").alias("job_id"), "*")
+    shared = rows.groupBy("job_id").count().where("count > 1").first()
+    if shared:
+        raise ValueError(f"several job links have the job_id {shared.job_id}")
+    return rows
+
+
+def load_jobs(spark: SparkSession, data_dir: str, jdbc_url: str | None = None, table: str = "jobs", user: str | None = None,
+              password: str | None = None, script_path: str | None = None) -> DataFrame:
+    """Replace a database table with the enriched postings, and return the rows that it then holds.
+
+    Without ``jdbc_url``, the same load is written as a SQL script to the new folder ``script_path``
+    (by default one in the cluster's scratch space), for a database that Spark can't reach.
+    """
+    rows = load_rows(spark, data_dir)
+    if jdbc_url:
+        write_jdbc(rows, jdbc_url, table, user, password)
+    else:
+        write_load_script(rows, table, script_path or scratch_dir(spark, "postings-load"))
+    return rows
+
+
 def run_enrich(spark: SparkSession, data_dir: str, csv_path: str, jdbc_url: str | None = None,
                table: str = "job_tags", user: str | None = None, password: str | None = None) -> None:
     """Write the enriched table as CSV and, when a database URL is given,
@@ -260,7 +301,7 @@ def run_enrich(spark: SparkSession, data_dir: str, csv_path: str, jdbc_url: str
     out = enrich(spark, data_dir).withColumn("job_id", F.monotonically_increasing_id())
     write_csv(out, csv_path)
     if jdbc_url:
-        write_jdbc(spark.read.option("header", True).csv(csv_path), jdbc_url, table, user, password)
+        write_jdbc(read_csv(spark, csv_path, schema=out.schema), jdbc_url, table, user, password)
 
 
 # --- current postings -------------------------------------------------------------------

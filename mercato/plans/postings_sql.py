@@ -166,3 +166,11 @@ KEYWORD_COVERAGE = _TAGS + r""",
 SELECT k.*, CAST(coalesce(n_raw, 0) AS BIGINT) AS n_raw, coalesce(n_clean, 0) AS n_clean
 FROM k LEFT JOIN raw_hits USING (dictionary, label, keyword) LEFT JOIN clean_hits USING (dictionary, label, keyword)
 """
+
+UNLISTED_SKILLS = f"""
+WITH parts AS (SELECT job_link, unnest(string_split(job_skills, ',')) AS part FROM postings),
+     listed AS (SELECT DISTINCT job_link, lower(trim(regexp_replace(part, '[^a-zA-Z0-9#+]+', ' ', 'g'))) AS skill FROM parts),
+     kw AS (SELECT DISTINCT '(?i)' || {_PATTERN} AS pat FROM keyword_lists WHERE dictionary <> 'job_name')
+SELECT skill, count(*) AS n FROM listed
+WHERE skill <> '' AND NOT EXISTS (SELECT 1 FROM kw WHERE regexp_matches(skill, pat)) GROUP BY skill
+"""

@@ -225,6 +225,39 @@ def upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None, bat
     return read_current(spark, target, ["txn_id"], version_order())
 
 
+# --- history ---------------------------------------------------------------------
+
+def versions(deliveries: DataFrame) -> DataFrame:
+    """Every version of each transaction that was ever current, from when to when, and what changed.
+
+    A version starts when the latest delivered row differs from the one before in anything but
+    ``loaded_at``.  ``valid_to`` is null for the version that still holds.  Order of arrival and
+    repeated deliveries change nothing.
+    """
+    states = latest_per_key(deliveries, ["txn_id", "loaded_at"], version_order()[1:])
+    in_time = Window.partitionBy("txn_id").orderBy("loaded_at")
+    values = [c for c in PURCHASES.fieldNames() if c not in ("txn_id", "loaded_at")]
+    before = F.lag(F.struct(*values)).over(in_time)
+    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in values]))
+    first = F.col("_before").isNull()
+    return states.withColumn("_before", before) \
+        .withColumn("changed", F.when(first, F.array().cast("array<string>")).otherwise(differing)) \
+        .where(first | (F.size("changed") > 0)) \
+        .select("txn_id", F.row_number().over(in_time).alias("version"), F.col("loaded_at").alias("valid_from"),
+                F.lead("loaded_at").over(in_time).alias("valid_to"), "changed", *values)
+
+
+def history(spark: SparkSession, data_dir: str, table_dir: str | None = None, batch_id: int | None = None) -> DataFrame:
+    """Merge the delivered purchases into a history table and return all its versions.
+
+    The table keeps every delivery, so a late one also corrects versions of the past.  It must be a
+    folder of its own, as compacting a current-state table drops what is no longer current.
+    """
+    target = table_dir or scratch_dir(spark, "purchases-history")
+    merge_batch(purchases(spark, data_dir), target, 0 if table_dir is None else batch_id)
+    return versions(spark.read.parquet(target).drop("batch_id"))
+
+
 # --- monthly report -------------------------------------------------------------
 
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,3 +121,16 @@ FROM (SELECT country, month, 1 AS n, amount AS total, 0 AS closing_total FROM cu
       UNION ALL SELECT country, month, 0, 0, amount FROM closed WHERE amount IS NOT NULL AND month = closing)
 WHERE country IS NOT NULL GROUP BY ALL
 """
+
+_VALUES = ["transaction_date", "product", "price", "payment_type", "customer_name", "city", "state", "country",
+           "account_created", "last_login", "latitude", "longitude"]
+_CHANGED = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _VALUES)
+
+HISTORY = f"""
+WITH states AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY txn_id, loaded_at ORDER BY {_LATEST}) = 1),
+     steps AS (SELECT *, row_number() OVER w AS step, list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS differing
+               FROM states WINDOW w AS (PARTITION BY txn_id ORDER BY loaded_at))
+SELECT txn_id, row_number() OVER w AS version, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to,
+       CASE WHEN step = 1 THEN [] ELSE differing END AS changed, {", ".join(_VALUES)}
+FROM steps WHERE step = 1 OR len(differing) > 0 WINDOW w AS (PARTITION BY txn_id ORDER BY loaded_at)
+"""

@@ -20,6 +20,7 @@ CASES = [
     (M.revenue_fit, Q.REVENUE_FIT),
     (M.long_runtime_fit, Q.LONG_RUNTIME_FIT),
     (M.frequency_fit, Q.FREQUENCY_FIT),
+    (M.studio_ranking, Q.STUDIO_RANKING),
     (M.status_kmeans_step, Q.STATUS_KMEANS_STEP),
 ]
 

@@ -1,3 +1,6 @@
+import glob
+
+import duckdb
 import pytest
 
 from mercato.plans import postings as P
@@ -17,6 +20,7 @@ CASES = [
     (P.upsert, Q.UPSERT),
     (P.enrich_rows, Q.ENRICH_ROWS),
     (P.keyword_coverage, Q.KEYWORD_COVERAGE),
+    (P.unlisted_skills, Q.UNLISTED_SKILLS),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -35,3 +39,30 @@ def test_matches_sql_on_odd_rows(spark, data_root, query, sql):
 def test_upsert_keeps_latest_per_link(spark, sf_dir):
     got = P.upsert(spark, sf_dir).select("job_link", "last_processed_time")
     assert_same(got, sf_dir, Q.UPSERT_KEYS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_load_script_fills_a_typed_table(spark, data_root, tmp_out, folder):
+    rows = P.load_jobs(spark, f"{data_root}/{folder}", script_path=f"{tmp_out}/load")
+    con = duckdb.connect()
+    for _ in range(2):  # a second load replaces the first
+        for part in ("table", "rows"):
+            for file in glob.glob(f"{tmp_out}/load/{part}/part-*"):
+                with open(file, newline="") as script:
+                    con.execute(script.read())
+    loaded = con.execute("SELECT * FROM jobs")
+    assert [c[0] for c in loaded.description] == rows.columns
+    assert sorted(loaded.fetchall()) == sorted(map(tuple, rows.collect()))
+    types = {name: kind for name, kind, *_ in con.execute("DESCRIBE jobs").fetchall()}
+    assert (types["job_id"], types["n_languages"], types["job_link"]) == ("BIGINT", "INTEGER", "VARCHAR")
+
+
+def test_job_ids_depend_on_the_link_alone(spark, small_dir, tmp_out):
+    ids = {r.job_link: r.job_id for r in P.load_rows(spark, small_dir).collect()}
+    for table in ("keyword_lists", "stop_words", "lemma_forms"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{tmp_out}/{table}.parquet")
+    half = spark.read.parquet(f"{small_dir}/postings.parquet").where("hash(job_link) % 2 = 0")
+    half.write.parquet(f"{tmp_out}/postings.parquet")
+    again = {r.job_link: r.job_id for r in P.load_rows(spark, tmp_out).collect()}
+    assert 0 < len(again) < len(ids) == len(set(ids.values()))
+    assert all(ids[link] == job for link, job in again.items())

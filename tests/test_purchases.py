@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.plans import purchases as P
 from mercato.plans import purchases_sql as Q
@@ -21,6 +22,7 @@ CASES = [
     (P.monthly_report, Q.MONTHLY_REPORT),
     (P.upsert, Q.UPSERT),
     (P.quarantine, Q.QUARANTINE),
+    (P.history, Q.HISTORY),
 ]
 
 
@@ -33,3 +35,16 @@ def test_matches_sql(spark, sf_dir, query, sql):
 def test_matches_sql_on_odd_rows(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert_same(query(spark, odd), odd, sql)
+
+
+def test_history_is_the_same_however_deliveries_arrive(spark, data_root, tmp_out):
+    odd, columns = f"{data_root}/odd", ["txn_id", "loaded_at"]
+    whole = P.history(spark, odd).collect()
+    rows = spark.read.parquet(f"{odd}/purchases.parquet")
+    parts = [rows.where(F.pmod(F.xxhash64(*columns), F.lit(3)) == i) for i in (2, 0, 1)] + [rows]
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{tmp_out}/{i}/purchases.parquet")
+        merged = P.history(spark, f"{tmp_out}/{i}", f"{tmp_out}/history")
+    assert sorted(map(repr, merged.collect())) == sorted(map(repr, whole))
+    current = merged.where("valid_to IS NULL").select("txn_id", "price", "country", "city")
+    assert sorted(map(repr, current.collect())) == sorted(map(repr, P.upsert(spark, odd).select(*current.columns).collect()))
