@@ -253,14 +253,18 @@ def enriched_columns() -> list[F.Column]:
         _joined("tags_knowledge").alias("knowledge")]
 
 
+def latest_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivery of each posting that is complete in every column."""
+    return latest_per_key(postings(spark, data_dir).dropna(how="any"), ["job_link"], version_order())
+
+
 def enrich_rows(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """The tagged jobs table with one row per ``job_link``, written as CSV with a header and read back.
 
     Only postings complete in every column count, and of a link's deliveries the latest.
     ``csv_path`` must not exist yet; by default it is a new folder of the cluster's scratch space.
     """
-    latest = latest_per_key(postings(spark, data_dir).dropna(how="any"), ["job_link"], version_order())
-    rows = tagged(spark, data_dir, latest).select("job_link", *enriched_columns())
+    rows = tagged(spark, data_dir, latest_complete(spark, data_dir)).select("job_link", *enriched_columns())
     path = csv_path or scratch_dir(spark, "postings-enriched")
     write_csv(rows, path)
     return read_csv(spark, path, schema=rows.schema)
