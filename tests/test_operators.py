@@ -194,3 +194,11 @@ def test_members_above_mean_matches_brute_force(spark):
     assert set(got) == set(want)
     for g in want:
         assert got[g][0] == pytest.approx(want[g][0]) and got[g][1] == want[g][1]
+
+
+def test_two_columns_are_searched_as_one_text(spark):
+    df = spark.createDataFrame([("big red", "apple pie"), ("red apple", None), ("bigred", "apple")], "a string, b string")
+    rows = spark.createDataFrame([("d", "fruit", 1, "red apple"), ("e", "big", 1, "big"), ("d", "pie", 1, "pie")],
+                                 "dictionary string, label string, priority int, keyword string")
+    got = tx.with_keywords(df, {"a": ["e"], ("a", "b"): ["d"]}, rows).select("a", tx.labels_of("d"), tx.labels_of("e")).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == {"big red": (["fruit", "pie"], ["big"]), "red apple": (["fruit"], []), "bigred": ([], [])}
